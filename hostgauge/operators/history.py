@@ -104,12 +104,23 @@ def trailing_history(
 
     ``length`` in microseconds must be a multiple of ``sub_buckets``.
     """
+    return history_from_sums(per_time(points, keys), keys, length, sub_buckets)
+
+
+def history_from_sums(
+    sums: DataFrame,
+    keys: Sequence[str] = (),
+    length: dt.timedelta = DEFAULT_LENGTH,
+    sub_buckets: int = DEFAULT_SUB_BUCKETS,
+) -> DataFrame:
+    """:func:`trailing_history` over rows already summed per key and time:
+    ``t``, ``n`` (rows), ``s`` (ratio sum, 0 when none) and ``c`` (ratio count)."""
     span = _micros(length)
     if span <= 0 or span % sub_buckets:
         raise ValueError("length in microseconds must be a positive multiple of sub_buckets")
     width = span // sub_buckets
     k = sub_buckets
-    times = per_time(points, keys).withColumn("b", _floor_div(F.unix_micros("t"), width))
+    times = sums.withColumn("b", _floor_div(F.unix_micros("t"), width))
     info = _bucket_info(times, keys, k)
 
     info_cols = [f"{p}_{x}" for p in ("head", "tail") for x in _SUMS]
