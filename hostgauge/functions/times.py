@@ -4,8 +4,8 @@ Sample times are zone-less wall times in UTC. Reading accepts exactly the
 shape ``YYYY-MM-DD`` then ``T`` or one space then ``HH:MM[:SS[.f]]`` with one
 to six fraction digits, ignoring surrounding white space. Anything else, and
 impossible dates or times such as February 30 or hour 25, reads as NULL. The
-time is built with an explicit UTC zone, so the result does not depend on the
-session time zone.
+wall time is read as UTC, so the result does not depend on the session time
+zone.
 """
 
 from __future__ import annotations
@@ -19,24 +19,21 @@ from pyspark.sql import functions as F
 TIME_SHAPE = r"^\s*(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::[0-5]\d(?:\.\d{1,6})?)?)\s*$"
 
 
+def _time_from_core(core: Column) -> Column:
+    # Read the wall time without a zone, then take it as UTC whatever the session zone is.
+    wall = core.try_cast("timestamp_ntz")
+    return F.when(core != "", F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp"))
+
+
 def parse_sample_time(text: Column | str) -> Column:
-    """Text sample time -> TIMESTAMP (UTC wall time), NULL when it is not a time."""
+    """Text sample time -> TIMESTAMP (UTC wall time), NULL when it is not a time.
+
+    The regular expression runs once per row: its match is bound to a lambda
+    variable, so filters that Spark builds from this expression do not repeat it.
+    """
     text = F.col(text) if isinstance(text, str) else text
     core = F.regexp_extract(text, TIME_SHAPE, 1)
-    seconds = F.coalesce(
-        F.substring(core, 18, 9).try_cast("decimal(8,6)"),
-        F.lit(0).cast("decimal(8,6)"),
-    )
-    built = F.try_make_timestamp(
-        F.substring(core, 1, 4).cast("int"),
-        F.substring(core, 6, 2).cast("int"),
-        F.substring(core, 9, 2).cast("int"),
-        F.substring(core, 12, 2).cast("int"),
-        F.substring(core, 15, 2).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(core != "", built)
+    return F.element_at(F.transform(F.array(core), _time_from_core), 1)
 
 
 def _with_fraction(ts: Column, date_part: str) -> Column:

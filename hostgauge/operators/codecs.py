@@ -75,33 +75,44 @@ def _variant_type(obj: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
 
 
-def decoded_columns(value: Column) -> tuple[Column, list[Column]]:
-    """``(accepted, [timestamp, nine metrics, host])`` for a binary record value.
+def _decode_object(wrapped: Column, obj: Column) -> Column:
+    whole = (F.variant_get(wrapped, "$[1]", "int") == 0) & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    ok = wrapped.isNotNull() & whole & F.schema_of_variant(obj).startswith("OBJECT")
+    for f in ("timestamp", "host"):
+        ok = ok & F.coalesce(_variant_type(obj, f).rlike(_TEXT_TYPES), F.lit(True))
+    for f in METRIC_COLUMNS:
+        ok = ok & F.coalesce(_variant_type(obj, f).rlike(_NUMBER_TYPES), F.lit(True))
+    values = (
+        [F.variant_get(obj, "$.timestamp", "string").alias("timestamp")]
+        + [F.variant_get(obj, f"$.{c}", "double").alias(c) for c in METRIC_COLUMNS]
+        + [F.variant_get(obj, "$.host", "string").alias("host")]
+    )
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *values)
+
+
+def decoded_record(value: Column) -> Column:
+    """A binary record value decoded into ``struct<ok, timestamp, nine metrics, host>``.
 
     The text is parsed as ``[text,0]``: a second value, trailing text or a
     cut-off object then makes the whole parse fail, and the trailing 0 shows
-    the parser read the object through to its end.
+    the parser read the object through to its end. The parse runs once per
+    row: its result is bound to a lambda variable.
     """
     text = value.cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    obj = F.variant_get(wrapped, "$[0]", "variant")
-    whole = (F.variant_get(wrapped, "$[1]", "int") == 0) & F.variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    typed = [
-        F.coalesce(_variant_type(obj, f).rlike(_TEXT_TYPES), F.lit(True)) for f in ("timestamp", "host")
-    ] + [F.coalesce(_variant_type(obj, f).rlike(_NUMBER_TYPES), F.lit(True)) for f in METRIC_COLUMNS]
-    accepted = F.is_valid_utf8(text) & wrapped.isNotNull() & whole
-    accepted = accepted & F.schema_of_variant(obj).startswith("OBJECT")
-    for t in typed:
-        accepted = accepted & t
-    accepted = F.coalesce(accepted, F.lit(False))
-    values = (
-        [F.variant_get(obj, "$.timestamp", "string").alias("timestamp")]
-        + [F.variant_get(obj, f"$.{c}", "double").alias(c) for c in METRIC_COLUMNS]
-        + [F.variant_get(obj, "$.host", "string").alias("host")]
+    decoded = F.element_at(
+        F.transform(
+            F.array(wrapped),
+            lambda w: F.element_at(
+                F.transform(F.array(F.variant_get(w, "$[0]", "variant")), lambda o: _decode_object(w, o)), 1
+            ),
+        ),
+        1,
+    )
+    valid = F.is_valid_utf8(text)
+    return F.when(valid, decoded).otherwise(
+        F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_METRICS.fields])
     )
-    return accepted, values
 
 
 def decode_json(messages: DataFrame) -> DataFrame:
@@ -110,34 +121,37 @@ def decode_json(messages: DataFrame) -> DataFrame:
     Accepted rows carry the fields (absent ones NULL); rejected rows have all
     sample columns NULL and the original text (NULL for a NULL value).
     """
-    accepted, values = decoded_columns(F.col("value"))
     staged = messages.select(
-        "partition",
-        "offset",
-        accepted.alias("_ok"),
-        record_text(F.col("value")).alias("_text"),
-        *values,
+        "partition", "offset", decoded_record(F.col("value")).alias("_d"), F.col("value")
     )
-    sample_cols = [F.when(F.col("_ok"), F.col(f.name)).alias(f.name) for f in RAW_METRICS.fields]
+    ok = F.col("_d.ok")
+    sample_cols = [F.when(ok, F.col(f"_d.{f.name}")).alias(f.name) for f in RAW_METRICS.fields]
     return staged.select(
         "partition",
         "offset",
         *sample_cols,
-        (~F.col("_ok")).alias("rejected"),
-        F.when(~F.col("_ok"), F.col("_text")).alias("corrupt_record"),
+        (~ok).alias("rejected"),
+        F.when(~ok, record_text(F.col("value"))).alias("corrupt_record"),
     )
 
 
+def decoded_samples(messages: DataFrame) -> DataFrame:
+    """Every record as a sample row, all fields NULL for records that do not
+    decode (they then have no time and count in no window)."""
+    d = messages.select(decoded_record(F.col("value")).alias("_d"))
+    return d.select(*[F.when(F.col("_d.ok"), F.col(f"_d.{f.name}")).alias(f.name) for f in RAW_METRICS.fields])
+
+
 def accepted_samples(messages: DataFrame) -> DataFrame:
     """Only the records that decode into samples, in the stored sample layout."""
-    accepted, values = decoded_columns(F.col("value"))
-    return messages.where(accepted).select(*values)
+    d = messages.select(decoded_record(F.col("value")).alias("_d"))
+    return d.where(F.col("_d.ok")).select(*[F.col(f"_d.{f.name}").alias(f.name) for f in RAW_METRICS.fields])
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Records that do not decode, with their position, record time and text."""
-    accepted, _ = decoded_columns(F.col("value"))
-    return messages.where(~accepted).select(
+    d = messages.select("partition", "offset", "timestamp", "value", decoded_record(F.col("value")).alias("_d"))
+    return d.where(~F.col("_d.ok")).select(
         "partition",
         "offset",
         F.col("timestamp").alias("record_time"),

@@ -47,13 +47,13 @@ def _micros(length: dt.timedelta) -> int:
 def per_time(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Points pre-aggregated per key and distinct time."""
     return (
-        points.where(F.col("t").isNotNull())
-        .groupBy(*keys, "t")
+        points.groupBy(*keys, "t")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.coalesce(F.sum("ratio"), F.lit(0.0)).alias("s"),
             F.count("ratio").alias("c"),
         )
+        .where(F.col("t").isNotNull())
     )
 
 

@@ -83,13 +83,26 @@ def time_narrow(points: DataFrame, lower: dt.datetime) -> DataFrame:
     return points.where(F.col("t") > F.lit(lower))
 
 
-def summarize(window_points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """First and last time, point count and mean ratio, per key or overall."""
+def summarize(
+    window_points: DataFrame, keys: Sequence[str] = (), inside: Column | None = None
+) -> DataFrame:
+    """First and last time, point count and mean ratio, per key or overall.
+
+    ``inside`` restricts the summary to the points where it holds. It is
+    applied inside the aggregates rather than as a filter, so the time is
+    computed once per row by the projection below the aggregate.
+    """
+    t, ratio = F.col("t"), F.col("ratio")
+    if inside is not None:
+        t, ratio = F.when(inside, t), F.when(inside, ratio)
+        count = F.count_if(inside)
+    else:
+        count = F.count(F.lit(1))
     aggs = [
-        F.min("t").alias("window_start_ts"),
-        F.max("t").alias("window_end_ts"),
-        F.count(F.lit(1)).alias("points_count"),
-        F.avg("ratio").alias("avg_ratio_in_out"),
+        F.min(t).alias("window_start_ts"),
+        F.max(t).alias("window_end_ts"),
+        count.alias("points_count"),
+        F.avg(ratio).alias("avg_ratio_in_out"),
     ]
     if keys:
         return window_points.groupBy(*keys).agg(*aggs)
@@ -131,16 +144,16 @@ def trailing_summary(
     lower = anchor - length
     if narrow is not None:
         points = narrow(points, lower)
-    window = points.where(_in_window(F.lit(lower), F.lit(anchor)))
-    return summarize(window).where(F.col("points_count") > 0)
+    inside = _in_window(F.lit(lower), F.lit(anchor))
+    return summarize(points, inside=inside).where(F.col("points_count") > 0)
 
 
 def key_anchors(points: DataFrame, keys: Sequence[str], length: dt.timedelta) -> DataFrame:
     """Each key's newest time and nominal window start; keys with no time give no row."""
     return (
-        points.where(F.col("t").isNotNull())
-        .groupBy(*keys)
+        points.groupBy(*keys)
         .agg(F.max("t").alias("anchor"))
+        .where(F.col("anchor").isNotNull())
         .withColumn("window_start", F.col("anchor") - _interval(length))
     )
 
@@ -192,7 +205,7 @@ def window_bounds(
 
 def range_summary(points: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The summary of the points with ``start < t <= end``: always exactly one row."""
-    return summarize(points.where(_in_window(F.lit(start), F.lit(end))))
+    return summarize(points, inside=_in_window(F.lit(start), F.lit(end)))
 
 
 def row_counts(points: DataFrame, length: dt.timedelta = DEFAULT_LENGTH) -> DataFrame:

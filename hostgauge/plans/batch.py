@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostgauge.operators import codecs, samples as ops, trailing as tr
 from hostgauge.plans.jobs import append_trailing_summary, net_ratio_summary
 from hostgauge.schema import SUMMARY, SUMMARY_COLUMNS, WAREHOUSE_FIELDS
-from hostgauge.session import scratch_dir
+from hostgauge.session import checkpoint_root, scratch_dir
 from hostgauge.sources import catalog, files, topics
 from hostgauge.sources.tables import (
     read_host_counters,
@@ -109,16 +109,23 @@ def counter_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFr
     return tr.trailing_summary(points, HOST)
 
 
+def _message_points(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded message points, written once to the checkpoint folder: the
+    window needs two passes (anchor, then window) and parsing JSON costs more
+    than reading back three columns."""
+    checkpoint_root(spark)
+    points = tr.sample_points(codecs.decoded_samples(_messages(spark, data_dir)), keys)
+    return points.select(*keys, "t", "ratio").checkpoint(eager=True)
+
+
 def message_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary straight from the topic's records, without landing them."""
-    points = tr.sample_points(codecs.accepted_samples(_messages(spark, data_dir)))
-    return tr.trailing_summary(points).select(*SUMMARY_COLUMNS)
+    return tr.trailing_summary(_message_points(spark, data_dir)).select(*SUMMARY_COLUMNS)
 
 
 def message_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, the trailing summary straight from the topic's records."""
-    points = tr.sample_points(codecs.accepted_samples(_messages(spark, data_dir)), HOST)
-    return tr.trailing_summary(points, HOST)
+    return tr.trailing_summary(_message_points(spark, data_dir, HOST), HOST)
 
 
 # ---------------------------------------------------------------- job pieces

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgauge.operators.codecs import accepted_samples, decode_delimited
+from hostgauge.operators.codecs import decode_delimited, decoded_samples
 from hostgauge.operators.trailing import sample_points
 from hostgauge.schema import HOST_COUNTERS, METRIC_MESSAGES, RAW_METRICS
 from hostgauge.session import scratch_dir
@@ -107,7 +107,7 @@ def stream_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFra
 def stream_message_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream, decoded, and the trailing summary kept current."""
     root = scratch_dir(spark, "message_trailing_stream")
-    updater = TrailingRatioUpdater(lambda df: sample_points(accepted_samples(df)), root)
+    updater = TrailingRatioUpdater(lambda df: sample_points(decoded_samples(df)), root)
     _run_updater(_message_stream(spark, data_dir), updater, f"{root}/_checkpoint")
     return latest_summaries(spark, root)
 
