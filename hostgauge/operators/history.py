@@ -59,7 +59,9 @@ def per_time(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _bucket_info(times: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Per target bucket ``b``: sums of the whole buckets in ``(b - k, b)`` and the
-    first time after bucket ``b - k``, as rows to merge into bucket ``b``."""
+    first time after bucket ``b - k``, as rows to merge into bucket ``b``.
+
+    Every window here is partitioned by key and block of ``k`` buckets."""
     buckets = times.groupBy(*keys, "b").agg(
         *[F.sum(x).alias(x) for x in _SUMS], F.min("t").alias("first_t")
     )
@@ -77,8 +79,8 @@ def _bucket_info(times: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     before = in_block.rangeBetween(Window.unboundedPreceding, -1)
     upto = in_block.rangeBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys, "block")
-    later = (
-        Window.partitionBy(*keys)
+    later_in_block = (
+        Window.partitionBy(*keys, "block")
         .orderBy(F.col("j").desc(), F.col("kind").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -89,7 +91,10 @@ def _bucket_info(times: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
         tail = F.sum(x).over(whole) - F.sum(x).over(upto)
         cols.append(F.when(is_actual, head).otherwise(F.lit(0)).alias(f"head_{x}"))
         cols.append(F.when(is_actual, F.lit(0)).otherwise(tail).alias(f"tail_{x}"))
-    cols.append(F.when(~is_actual, F.min("first_t").over(later)).alias("next_first"))
+    # The first time after bucket b - k lies in the rest of that block (probe
+    # row) or else in the first non-empty bucket of b's block up to b.
+    cols.append(F.when(~is_actual, F.min("first_t").over(later_in_block)).alias("tail_first"))
+    cols.append(F.when(is_actual, F.min("first_t").over(upto)).alias("head_first"))
     return table.select(*keys, F.col("target").alias("b"), *cols)
 
 
@@ -125,18 +130,18 @@ def history_from_sums(
 
     info_cols = [f"{p}_{x}" for p in ("head", "tail") for x in _SUMS]
     nulls = [F.lit(None).cast("long" if c[-1] != "s" else "double").alias(c) for c in info_cols]
-    no_first = F.lit(None).cast("timestamp").alias("next_first")
+    no_first = [F.lit(None).cast("timestamp").alias(c) for c in ("tail_first", "head_first")]
     own = times.select(
-        *keys, "b", F.unix_micros("t").alias("v"), F.lit(1).alias("kind"), *_SUMS, "t", *nulls, no_first
+        *keys, "b", F.unix_micros("t").alias("v"), F.lit(1).alias("kind"), *_SUMS, "t", *nulls, *no_first
     )
     copies = times.select(
         *keys, (F.col("b") + k).alias("b"), (F.unix_micros("t") + span).alias("v"), F.lit(0).alias("kind"),
-        *_SUMS, "t", *nulls, no_first,
+        *_SUMS, "t", *nulls, *no_first,
     )
     infos = info.select(
         *keys, "b", F.lit(None).cast("long").alias("v"), F.lit(2).alias("kind"),
         F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("c"),
-        F.lit(None).cast("timestamp").alias("t"), *info_cols, "next_first",
+        F.lit(None).cast("timestamp").alias("t"), *info_cols, "tail_first", "head_first",
     )
     rows = own.unionByName(copies).unionByName(infos)
 
@@ -156,7 +161,9 @@ def history_from_sums(
         between = F.sum(F.col(f"head_{x}")).over(part) + F.sum(F.col(f"tail_{x}")).over(part)
         totals[x] = own_upto + between + (copy_all - copy_upto)
     first = F.coalesce(
-        F.min(F.when(is_copy, F.col("t"))).over(desc), F.max("next_first").over(part)
+        F.min(F.when(is_copy, F.col("t"))).over(desc),
+        F.max("tail_first").over(part),
+        F.max("head_first").over(part),
     )
     summed = rows.select(
         *keys, "kind", "t", first.alias("window_start_ts"),
