@@ -82,28 +82,17 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return rule, verdict
 
 
-def _grams(text: Column, kind: int) -> Column:
+def _grams(text: Column, kind: int, length: int) -> Column:
     """Buckets of all character n-grams of a text between marks for its ends."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.flatten(
-        F.array(
-            *[
-                F.when(
-                    F.length(marked) >= n,
-                    F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))),
-                        lambda i, n=n: F.pmod(F.xxhash64(F.lit(kind), F.substring(marked, i, F.lit(n))), F.lit(BUCKETS)).cast("int"),
-                    ),
-                ).otherwise(F.array().cast("array<int>"))
-                for n in LENGTHS
-            ]
-        )
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - length + 1, F.lit(1)))
+    bucket = lambda i: F.pmod(F.xxhash64(F.lit(kind), F.substring(marked, i, F.lit(length))), F.lit(BUCKETS)).cast("int")
+    return F.transform(starts, bucket)
 
 
 def url_features(host: Column, path: Column) -> Column:
     """The distinct n-gram buckets of host and path."""
-    return F.array_distinct(F.concat(_grams(host, 0), _grams(path, 1)))
+    return F.array_distinct(F.concat(*[_grams(part, kind, n) for kind, part in enumerate((host, path)) for n in LENGTHS]))
 
 
 def _chance(features: Column, weights: list[float], bias: float) -> Column:
