@@ -118,7 +118,7 @@ def mix_sources(
     tilts = _solve_tilts(histogram, scale, {i: targets[names[i]] for i in free}, most)
     # Ten digits are the same in every run, whatever order the sums were taken in.
     solved = spark.createDataFrame(
-        [(i, scale.get(i, 1.0), float(f"{tilts[i]:.10g}") if i in free else None) for i in range(len(names))],
+        [(i, scale.get(i, 1.0), float(f"{tilts[i]:.10g}") if i in free else None if sizes[s] else 0.0) for i, s in enumerate(names)],
         "no int, scale double, tilt double",
     )
     tilted = F.exp(F.least(F.col("tilt") * F.col("size") / F.col("scale"), F.lit(50.0)))

@@ -158,14 +158,14 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 def fit_quality(known: DataFrame, label: str = "quality", most_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on rows of statistics and a 0/1 label, at most about `most_rows` of them, chosen by hash.
 
-    Rows without a label are left out. Without any rows, all texts score one half.
+    Rows without a label are left out. Without any rows, all texts score just over one half.
     """
     known = known.select("statistics", F.col(label).cast("double").alias("label")).filter("label in (0, 1)")
     mark = F.xxhash64("statistics", "label")
     count = known.count()
     if not count:
         width = len(STATISTICS)
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(FEATURES + 1), np.zeros(1), np.full(1, 0.5))
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(FEATURES + 1), np.zeros(1), np.full(1, 0.502))
     if count > most_rows:
         known = known.filter(F.pmod(mark, F.lit(1_000_000)) < int(1_000_000 * most_rows / count))
     known = known.withColumn("fold", F.pmod(F.shiftright(mark, 20), F.lit(FOLDS)).cast("int"))

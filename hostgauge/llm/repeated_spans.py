@@ -63,7 +63,7 @@ def _distinct(values: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def _pairs(values: np.ndarray, text: np.ndarray, order: np.ndarray, name: str) -> pa.RecordBatch:
     first = np.sort(_distinct(values, text))
-    return pa.RecordBatch.from_arrays([pa.array(values[first].view(np.int64)), pa.array(order[text[first]])], names=[name, "order"])
+    return pa.RecordBatch.from_arrays([pa.array(values[first].view(np.int64)), pa.array(order[text[first]])], names=[name, "_order"])
 
 
 def _cut(words: Words, repeated: np.ndarray, text: int) -> str:
@@ -88,7 +88,7 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
     null text stays null and has no words; texts shorter than the window stay.
     """
     columns = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    texts = documents.select(*columns, F.coalesce(F.col(key).cast("long"), F.lit(AFTER_ALL)).alias("order"))
+    texts = documents.select(*columns, F.coalesce(F.col(key).cast("long"), F.lit(AFTER_ALL)).alias("_order"))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -96,7 +96,7 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
             hashes = words.hashes()
             start, text = _windows(words, hashes, window)
             if len(start):
-                yield _pairs(_edges(hashes, window, kmer)[start], text, batch.column("order").to_numpy(), "edge")
+                yield _pairs(_edges(hashes, window, kmer)[start], text, batch.column("_order").to_numpy(), "edge")
 
     def on_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -104,9 +104,9 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
             hashes = words.hashes()
             start, text = _windows(words, hashes, window)
             if len(start):
-                shared = np.isin(_of_text(_edges(hashes, window, kmer)[start], text), _listed(batch, "edges"))
+                shared = np.isin(_of_text(_edges(hashes, window, kmer)[start], text), _listed(batch, "_edges"))
                 start, text = start[shared], text[shared]
-                yield _pairs(window_hashes(hashes, window)[start], text, batch.column("order").to_numpy(), "passage")
+                yield _pairs(window_hashes(hashes, window)[start], text, batch.column("_order").to_numpy(), "passage")
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -114,7 +114,7 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
             hashes = words.hashes()
             start, text = _windows(words, hashes, window)
             repeated = np.zeros(len(hashes) + 1, np.int64)
-            if len(start) and len(listed := _listed(batch, "passages")):
+            if len(start) and len(listed := _listed(batch, "_passages")):
                 found = start[np.isin(_of_text(window_hashes(hashes, window)[start], text), listed)]
                 repeated[found] += 1
                 np.subtract.at(repeated, found + window, 1)
@@ -131,15 +131,15 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
                 [*(kept if c == "text" else batch.column(c) for c in columns), *counts], names=[*columns, "n_words", "n_removed"]
             )
 
-    found = stored(texts.select("text", "order").mapInArrow(edges, "edge long, order long"), "edges")
-    shared = found.groupBy("edge").agg(F.min("order").alias("low"), F.max("order").alias("high")).filter("low < high")
-    paths = found.join(shared, "edge").groupBy("order").agg(F.collect_list("edge").alias("edges"))
-    passages = texts.join(paths, "order").mapInArrow(on_paths, "passage long, order long")
-    first = passages.groupBy("passage").agg(F.min("order").alias("low"), F.max("order").alias("high")).filter("low < high")
-    repeats = passages.join(first.select("passage", "low"), "passage").filter("order > low")
-    repeats = repeats.groupBy("order").agg(F.collect_list("passage").alias("passages"))
+    found = stored(texts.select("text", "_order").mapInArrow(edges, "edge long, _order long"), "edges")
+    shared = found.groupBy("edge").agg(F.min("_order").alias("low"), F.max("_order").alias("high")).filter("low < high")
+    paths = found.join(shared, "edge").groupBy("_order").agg(F.collect_list("edge").alias("_edges"))
+    passages = texts.join(paths, "_order").mapInArrow(on_paths, "passage long, _order long")
+    first = passages.groupBy("passage").agg(F.min("_order").alias("low"), F.max("_order").alias("high")).filter("low < high")
+    repeats = passages.join(first.select("passage", "low"), "passage").filter("_order > low")
+    repeats = repeats.groupBy("_order").agg(F.collect_list("passage").alias("_passages"))
     kinds = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns]
-    return texts.join(repeats, "order", "left").mapInArrow(without, ", ".join([*kinds, "n_words long, n_removed long"]))
+    return texts.join(repeats, "_order", "left").mapInArrow(without, ", ".join([*kinds, "n_words long, n_removed long"]))
 
 
 def document_remainders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,8 +202,9 @@ def keep_first(documents: DataFrame, key: str = "doc_id", shingle: int = SHINGLE
     prints = stored(fingerprints(documents.select(key, "text"), [key], shingle), "fingerprints")
     first = prints.join(group_fingerprints(prints, key, most), "fingerprint")
     first = first.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
-    kept = documents.join(first, F.col(key).eqNullSafe(F.col("_key")))
-    return kept.drop("_key", "_rows")
+    first = stored(first, "first")
+    kept = documents.join(first, F.col(key).eqNullSafe(F.col("_key"))).drop("_key", "_rows")
+    return kept if first.filter("_rows > 1").isEmpty() else kept.dropDuplicates([key])
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

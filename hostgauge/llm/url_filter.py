@@ -59,7 +59,7 @@ SCALE = 8.0  # keeps the sum over a usual URL's n-grams near one
 BUCKETS = 1 << 16
 STEPS = 25
 RATE = 60.0
-BIAS_RATE = 4.0
+BIAS = -1.0  # a URL that shows nothing known is allowed
 PENALTY = 1e-4
 
 
@@ -95,35 +95,29 @@ def url_features(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(*[_grams(part, kind, n) for kind, part in enumerate((host, path)) for n in LENGTHS]))
 
 
-def _chance(features: Column, weights: list[float], bias: float) -> Column:
+def _chance(features: Column, weights: list[float]) -> Column:
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     total = F.aggregate(features, F.lit(0.0), lambda s, i: s + F.get(table, i))
-    return 1 / (1 + F.exp(-(F.lit(bias) + total / SCALE)))
+    return 1 / (1 + F.exp(-(F.lit(BIAS) + total / SCALE)))
 
 
-def train(labelled: DataFrame) -> tuple[list[float], float]:
-    """Weights per bucket and bias from a small table of url and unwanted (0 or 1).
+def train(labelled: DataFrame) -> list[float]:
+    """Weights per bucket from a small table of url and unwanted (0 or 1).
 
     Gradient descent with momentum; Spark sums each step's gradient per bucket,
     and at most one number per bucket comes back.
     """
     rows = labelled.select(url_features(*host_and_path("url")).alias("features"), F.col("unwanted").cast("double").alias("unwanted")).cache()
     count = rows.count()
-    weights, bias = [0.0] * BUCKETS, 0.0
-    speed: dict[int, float] = {}
-    bias_speed = 0.0
+    weights, speed = [0.0] * BUCKETS, dict[int, float]()
     for _ in range(STEPS):
-        wrong = rows.select("features", (F.col("unwanted") - _chance(F.col("features"), weights, bias)).alias("off"))
-        each = wrong.select(F.explode(F.concat("features", F.array(F.lit(-1)))).alias("bucket"), "off")
+        off = F.col("unwanted") - _chance(F.col("features"), weights)
+        each = rows.select("features", off.alias("off")).select(F.explode("features").alias("bucket"), "off")
         for bucket, slope in each.groupBy("bucket").agg(F.sum("off")).collect():
-            if bucket < 0:
-                bias_speed = 0.8 * bias_speed + slope / count
-                bias += BIAS_RATE * bias_speed
-            else:
-                speed[bucket] = 0.8 * speed.get(bucket, 0.0) + slope / SCALE / count - PENALTY * weights[bucket]
-                weights[bucket] += RATE * speed[bucket]
+            speed[bucket] = 0.8 * speed.get(bucket, 0.0) + slope / SCALE / count - PENALTY * weights[bucket]
+            weights[bucket] += RATE * speed[bucket]
     rows.unpersist()
-    return weights, bias
+    return weights
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
@@ -139,10 +133,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
     more blocks. Null and odd URLs have an empty host and path and are judged
     like any other. Repeated rows stay.
     """
-    weights, bias = train(labelled)
+    weights = train(labelled)
     parts = pages.select(F.col(key), *[c.alias(n) for c, n in zip(host_and_path(url), ("host", "path"), strict=True)])
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    chance = _chance(url_features(F.col("host"), F.col("path")), weights, bias)
+    chance = _chance(url_features(F.col("host"), F.col("path")), weights)
     judged = parts.select(key, "host", "path", rule.alias("rule"), verdict.alias("said"), chance.alias("chance"))
     by_chance = F.when(F.col("chance") >= 0.5, "block").otherwise("allow")
     return judged.select(key, "host", "path", "rule", F.coalesce("said", by_chance).alias("verdict"), "chance")
