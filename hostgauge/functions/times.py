@@ -13,27 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted text shape; group 1 is the time without surrounding white space.
+# The accepted text shape.
 # Seconds are limited to 00-59 here because a seconds value of 60 would
 # otherwise roll over into the next minute.
-TIME_SHAPE = r"^\s*(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::[0-5]\d(?:\.\d{1,6})?)?)\s*$"
-
-
-def _time_from_core(core: Column) -> Column:
-    # Read the wall time without a zone, then take it as UTC whatever the session zone is.
-    wall = core.try_cast("timestamp_ntz")
-    return F.when(core != "", F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp"))
+TIME_SHAPE = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::[0-5]\d(?:\.\d{1,6})?)?\s*$"
 
 
 def parse_sample_time(text: Column | str) -> Column:
     """Text sample time -> TIMESTAMP (UTC wall time), NULL when it is not a time.
 
-    The regular expression runs once per row: its match is bound to a lambda
-    variable, so filters that Spark builds from this expression do not repeat it.
+    The text is read with a ``Z`` behind it, so the session's zone and its
+    clock changes play no part.
     """
     text = F.col(text) if isinstance(text, str) else text
-    core = F.regexp_extract(text, TIME_SHAPE, 1)
-    return F.element_at(F.transform(F.array(core), _time_from_core), 1)
+    wall = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    # A zone can follow only a time with seconds.
+    utc = F.concat(wall, F.when(F.length(wall) == len("YYYY-MM-DD HH:MM"), ":00Z").otherwise("Z"))
+    return F.when(text.rlike(TIME_SHAPE), utc.try_cast("timestamp"))
 
 
 def _with_fraction(ts: Column, date_part: str) -> Column:

@@ -11,9 +11,8 @@ Scale notes. The global job takes the anchor with one scalar aggregate (a
 partial max per task), then filters with literal bounds, so a caller-supplied
 ``narrow`` predicate can reach the Parquet scan and skip row groups. Per-key
 anchors come from a partial aggregate too; the anchor table is written to the
-checkpoint folder, its row count checked, and it is broadcast only under a
-fixed key bound, so a hot key never lands on one task: the window rows are
-filtered where they are read and summed with partial aggregation.
+checkpoint folder and Spark picks the join by its size in bytes. Adaptive
+execution splits a hot key's rows, and sums are partial aggregates.
 """
 
 from __future__ import annotations
@@ -30,10 +29,6 @@ from hostgauge.session import checkpoint_root
 
 DEFAULT_LENGTH = dt.timedelta(minutes=10)
 
-# Broadcast the per-key anchor table only while it has at most this many rows
-# (hosts); above it the join shuffles and adaptive execution splits skew.
-MAX_BROADCAST_KEYS = 2_000_000
-
 Narrow = Callable[[DataFrame, dt.datetime], DataFrame]
 
 
@@ -136,7 +131,7 @@ def trailing_summary(
     give no row. Keys compare exactly, and a NULL key is a group of its own.
     """
     if keys:
-        return _keyed_summary(points, keys, length, narrow)
+        return _keyed_summary(points, keys, length)
     if anchor is None:
         anchor = newest_time(points)
     if anchor is None:
@@ -163,17 +158,17 @@ def join_anchors(
 ) -> DataFrame:
     """Attach each key's anchor to its points (NULL keys match each other).
 
-    The anchor table is materialised in the checkpoint folder and broadcast
-    when its row count is within ``MAX_BROADCAST_KEYS``. ``how="left"`` keeps
-    points whose key has no anchor.
+    The anchor table is materialised in the checkpoint folder. Spark broadcasts
+    it while its bytes are under the session's threshold; beyond that the join
+    shuffles and adaptive execution splits hot keys. ``how="left"`` keeps points
+    whose key has no anchor.
     """
     checkpoint_root(points.sparkSession)
-    renamed = anchors.select(
+    side = anchors.select(
         *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
         "anchor",
         "window_start",
     ).checkpoint(eager=True)
-    side = F.broadcast(renamed) if renamed.count() <= MAX_BROADCAST_KEYS else renamed
     cond = None
     for i, k in enumerate(keys):
         c = points[k].eqNullSafe(side[f"_key_{i}"])
@@ -181,9 +176,7 @@ def join_anchors(
     return points.join(side, cond, how).drop(*[f"_key_{i}" for i in range(len(keys))])
 
 
-def _keyed_summary(
-    points: DataFrame, keys: Sequence[str], length: dt.timedelta, narrow: Narrow | None
-) -> DataFrame:
+def _keyed_summary(points: DataFrame, keys: Sequence[str], length: dt.timedelta) -> DataFrame:
     anchors = key_anchors(points, keys, length)
     joined = join_anchors(points, anchors, keys)
     window = joined.where(_in_window(F.col("window_start"), F.col("anchor")))

@@ -22,9 +22,8 @@ from hostgauge.streaming.sinks import run_to_end
 from hostgauge.streaming.sources import stream_files
 from hostgauge.streaming.trailing import (
     CommittedBatches,
-    TrailingHistoryUpdater,
-    TrailingRatioUpdater,
     latest_summaries,
+    start_trailing_ratio,
 )
 
 HOST = ("host",)
@@ -84,38 +83,31 @@ def stream_publish_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topic").select("topic", "key", "value")
 
 
-def _run_updater(stream: DataFrame, updater, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_to_end(query)
-
-
 def stream_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing summary kept current over the sample stream; returns the last one."""
     root = scratch_dir(spark, "trailing_stream")
-    _run_updater(_raw_stream(spark, data_dir), TrailingRatioUpdater(sample_points, root), f"{root}/_checkpoint")
+    run_to_end(start_trailing_ratio(_raw_stream(spark, data_dir), sample_points, root))
     return latest_summaries(spark, root)
 
 
 def stream_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's trailing summary kept current; returns each host's last one."""
     root = scratch_dir(spark, "trailing_stream_by_host")
-    updater = TrailingRatioUpdater(lambda df: sample_points(df, HOST), root, HOST)
-    _run_updater(_raw_stream(spark, data_dir), updater, f"{root}/_checkpoint")
+    run_to_end(start_trailing_ratio(_raw_stream(spark, data_dir), lambda df: sample_points(df, HOST), root, HOST))
     return latest_summaries(spark, root, HOST)
 
 
 def stream_message_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read as a stream, decoded, and the trailing summary kept current."""
     root = scratch_dir(spark, "message_trailing_stream")
-    updater = TrailingRatioUpdater(lambda df: sample_points(decoded_samples(df)), root)
-    _run_updater(_message_stream(spark, data_dir), updater, f"{root}/_checkpoint")
+    run_to_end(start_trailing_ratio(_message_stream(spark, data_dir), lambda df: sample_points(decoded_samples(df)), root))
     return latest_summaries(spark, root)
 
 
 def stream_trailing_ratio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sample time as it arrives, the summary with that time as the newest."""
     root = scratch_dir(spark, "trailing_history_stream")
-    _run_updater(_raw_stream(spark, data_dir), TrailingHistoryUpdater(sample_points, root), f"{root}/_checkpoint")
+    run_to_end(start_trailing_ratio(_raw_stream(spark, data_dir), sample_points, root, history=True))
     return CommittedBatches(root).results(spark).select(
         "window_start_ts", "window_end_ts", "points_count", F.col("avg_ratio_in_out")
     )

@@ -66,6 +66,7 @@ def create_table(spark: SparkSession, name: str, schema: StructType, fmt: str =
 def append_by_name(df: DataFrame, table: str) -> None:
     """Append rows to an existing table, matching columns by name.
 
-    Nothing is merged, replaced or deduplicated; earlier rows stay.
+    Works for tables of any stored format. Nothing is merged, replaced or
+    deduplicated; earlier rows stay.
     """
-    df.write.mode("append").saveAsTable(table)
+    df.sparkSession.sql(f"INSERT INTO {_quote(table)} BY NAME SELECT * FROM {{rows}}", rows=df)

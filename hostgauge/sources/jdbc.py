@@ -41,6 +41,8 @@ def jdbc_scan(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partition column needs both a lower and an upper bound")
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))

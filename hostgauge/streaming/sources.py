@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,17 +15,15 @@ def stream_files(
 ) -> DataFrame:
     """Stream the files of a folder, or one named file, in arrival order.
 
-    A single file is read through its folder with a file-name filter, since a
-    file stream source lists folders.
+    A file stream lists folders only, unless the path is a pattern. The last
+    character therefore stands in brackets: the pattern matches the same path,
+    be it a file or a folder.
     """
     reader = spark.readStream.schema(schema).format(fmt)
-    folder, name = path.rstrip("/"), None
-    if posixpath.splitext(folder)[1]:
-        folder, name = posixpath.split(folder)
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_topic(

@@ -46,6 +46,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def new_attempt() -> str:
+    """A fresh attempt name; the letter in front keeps it text as a partition value."""
+    return f"a{uuid.uuid4().hex}"
+
+
 class CommittedBatches:
     """Folders of a ``foreachBatch`` job: state, results and commit markers."""
 
@@ -112,7 +117,7 @@ class TrailingRatioUpdater:
         spark = batch.sparkSession
         if self.batches.attempt_of(spark, batch_id) is not None:
             return
-        attempt = uuid.uuid4().hex
+        attempt = new_attempt()
         new = per_time(self.to_points(batch), self.keys)
         merged = (
             self._previous_state(spark, batch_id, new)
@@ -148,14 +153,18 @@ def start_trailing_ratio(
     samples: DataFrame,
     to_points: PointsFn,
     root: str,
-    checkpoint: str,
     keys: Sequence[str] = (),
     length: dt.timedelta = DEFAULT_LENGTH,
     interval: str | None = None,
+    history: bool = False,
 ) -> StreamingQuery:
-    """Start the updater on a stream; ``root`` holds state, results and commits."""
-    updater = TrailingRatioUpdater(to_points, root, keys, length)
-    writer = samples.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint)
+    """Start the updater on a stream; with ``history``, one summary per sample time.
+
+    ``root`` holds state, results, commits and the stream's own checkpoint.
+    Batch numbers belong to a checkpoint, so it never parts from its results.
+    """
+    updater = (TrailingHistoryUpdater if history else TrailingRatioUpdater)(to_points, root, keys, length)
+    writer = samples.writeStream.foreachBatch(updater).option("checkpointLocation", f"{updater.batches.root}/_checkpoint")
     return with_trigger(writer, interval).start()
 
 
@@ -173,35 +182,41 @@ class TrailingHistoryUpdater(TrailingRatioUpdater):
     """``foreachBatch`` function emitting, for every newly arrived sample time,
     the summary with that time as the newest.
 
-    The state keeps the rows newer than ``newest - length - lateness``; a
-    sample arriving later than that is summarised over the rows still kept.
+    Sums per time are only ever added, stored by day, and a batch reads the days
+    its windows touch. A sample may arrive at any time later and still gets the
+    summary of its full window.
     """
 
-    def __init__(
-        self,
-        to_points: PointsFn,
-        root: str,
-        keys: Sequence[str] = (),
-        length: dt.timedelta = DEFAULT_LENGTH,
-        lateness: dt.timedelta = dt.timedelta(hours=1),
-    ):
-        super().__init__(to_points, root, keys, length)
-        self.retention = length + lateness
+    def _stored_sums(self, spark: SparkSession, days: list[dt.date], like: DataFrame) -> DataFrame:
+        """Committed sums of the given days."""
+        sums = _read(spark, f"{self.batches.root}/sums")
+        commits = _read(spark, f"{self.batches.root}/commits")
+        if sums is None or commits is None or "day" not in sums.columns:
+            return like.where(F.lit(False))
+        kept = sums.where(F.col("day").cast("date").isin(days)).join(commits, ["batch_id", "attempt"], "left_semi")
+        return kept.select(*like.columns)
 
-    def _window(self, merged: DataFrame) -> DataFrame:
-        anchors = key_anchors(merged, self.keys, self.retention) if self.keys else None
-        if anchors is not None:
-            joined = join_anchors(merged, anchors, self.keys)
-            return joined.where(F.col("t") > F.col("window_start")).select(*merged.columns)
-        anchor = merged.agg(F.max("t")).first()[0]
-        if anchor is None:
-            return merged.where(F.lit(False))
-        return merged.where(F.col("t") > F.lit(anchor.astimezone(dt.timezone.utc) - self.retention))
-
-    def _summaries(self, state: DataFrame, new: DataFrame, merged: DataFrame) -> DataFrame:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.batches.attempt_of(spark, batch_id) is not None:
+            return
+        attempt = new_attempt()
+        path = self.batches.path("sums", batch_id, attempt)
+        sums = per_time(self.to_points(batch), self.keys).where(F.col("t").isNotNull())
+        sums.withColumn("day", F.to_date("t")).write.partitionBy("day").parquet(path)
+        new = spark.read.schema(sums.schema).parquet(path)
+        touched = F.explode(F.sequence(F.to_date(F.col("t") - F.lit(self.length)), F.to_date("t")))
+        days = [r.day for r in new.select(touched.alias("day")).distinct().collect()]
+        merged = (
+            self._stored_sums(spark, days, new)
+            .unionByName(new)
+            .groupBy(*self.keys, "t")
+            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c"))
+        )
         history = history_from_sums(merged, self.keys, self.length)
         arrived = new.select(*self.keys, F.col("t").alias("window_end_ts")).distinct()
         cond = history["window_end_ts"] == arrived["window_end_ts"]
         for k in self.keys:
             cond = cond & history[k].eqNullSafe(arrived[k])
-        return history.join(arrived, cond, "left_semi")
+        history.join(arrived, cond, "left_semi").write.parquet(self.batches.path("results", batch_id, attempt))
+        self.batches.commit(spark, batch_id, attempt)
