@@ -4,7 +4,7 @@ decoding them back.
 Decoding is strict where the data is dirty: a record is accepted only when it
 is valid UTF-8 holding exactly one JSON object whose ``timestamp`` and ``host``
 are strings or null and whose metric fields are numbers or null. The check
-runs inside Spark's JSON (variant) parser; nothing is done per row in Python.
+runs inside Spark's JSON parser; nothing is done per row in Python.
 """
 
 from __future__ import annotations
@@ -30,10 +30,6 @@ FIELD_SEP = "\x01"
 # Plain decimal text: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Types ``schema_of_variant`` reports for JSON numbers and for a JSON null.
-_NUMBER_TYPES = r"^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_TEXT_TYPES = r"^(VOID|STRING)$"
-
 
 # ---------------------------------------------------------------- JSON records
 
@@ -60,9 +56,10 @@ def topic_records(values: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     )
 
 
-def reading_json(counters: DataFrame) -> Column:
-    """A raw reading as the producer's JSON sample, all four groups on."""
-    fields = [iso_text("ts").alias("timestamp"), F.col("host")] + [metric_expr(m) for m in METRIC_COLUMNS]
+def reading_json(groups: Iterable[str | None] = tuple(METRIC_GROUPS)) -> Column:
+    """A raw reading as the producer's JSON sample with the chosen metric groups."""
+    metrics = [metric_expr(m) for m in group_columns(normalize_groups(groups))]
+    fields = [iso_text("ts").alias("timestamp"), F.col("host"), *metrics]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
@@ -71,47 +68,49 @@ def record_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _variant_type(obj: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
+# One record under the name ``r``. The two text fields are read as variants,
+# because a declared string would also take numbers and objects.
+_RECORD = (
+    "r struct<"
+    + ", ".join(f"`{f.name}`: {'double' if f.name in METRIC_COLUMNS else 'variant'}" for f in RAW_METRICS.fields)
+    + ">, bad string"
+)
+_PARSER_OPTIONS = {"columnNameOfCorruptRecord": "bad", "allowNonNumericNumbers": "false"}
 
 
-def _decode_object(wrapped: Column, obj: Column) -> Column:
-    whole = (F.variant_get(wrapped, "$[1]", "int") == 0) & F.variant_get(wrapped, "$[2]", "variant").isNull()
-    ok = wrapped.isNotNull() & whole & F.schema_of_variant(obj).startswith("OBJECT")
-    for f in ("timestamp", "host"):
-        ok = ok & F.coalesce(_variant_type(obj, f).rlike(_TEXT_TYPES), F.lit(True))
-    for f in METRIC_COLUMNS:
-        ok = ok & F.coalesce(_variant_type(obj, f).rlike(_NUMBER_TYPES), F.lit(True))
-    values = (
-        [F.variant_get(obj, "$.timestamp", "string").alias("timestamp")]
-        + [F.variant_get(obj, f"$.{c}", "double").alias(c) for c in METRIC_COLUMNS]
-        + [F.variant_get(obj, "$.host", "string").alias("host")]
-    )
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *values)
+def _is_text(field: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(True))
 
 
-def decoded_record(value: Column) -> Column:
-    """A binary record value decoded into ``struct<ok, timestamp, nine metrics, host>``.
+def decode_records(records: DataFrame, *keep: Column | str) -> DataFrame:
+    """The columns ``keep``, ``ok`` and the sample fields of each record's ``value``.
 
-    The text is parsed as ``[text,0]``: a second value, trailing text or a
-    cut-off object then makes the whole parse fail, and the trailing 0 shows
-    the parser read the object through to its end. The parse runs once per
-    row: its result is bound to a lambda variable.
+    Fields of records that do not decode are NULL. The text is parsed as the only
+    field of an object, which fails on cut-off or trailing text, and must also be
+    the only element of a list, so that it cannot close the object around it. The
+    parsed record leaves a generator: filters on it then stay above the parse
+    instead of repeating it.
     """
-    text = value.cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    decoded = F.element_at(
-        F.transform(
-            F.array(wrapped),
-            lambda w: F.element_at(
-                F.transform(F.array(F.variant_get(w, "$[0]", "variant")), lambda o: _decode_object(w, o)), 1
-            ),
-        ),
-        1,
+    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
+    named = [c.alias(f"_keep_{i}") for i, c in enumerate(kept)]
+    names = records.select(*kept).columns
+    text = F.col("value").cast("string")
+    parsed = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), _RECORD, _PARSER_OPTIONS)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    r = F.col("r")
+    ok = F.col("alone") & F.col("bad").isNull() & r.isNotNull() & _is_text(r["timestamp"]) & _is_text(r["host"])
+    rows = records.select(
+        *named, F.inline_outer(F.array(F.struct(parsed.alias("p"), (F.is_valid_utf8(text) & alone).alias("alone"))))
     )
-    valid = F.is_valid_utf8(text)
-    return F.when(valid, decoded).otherwise(
-        F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_METRICS.fields])
+    rows = rows.select(*[f"_keep_{i}" for i in range(len(kept))], "p.r", "p.bad", "alone")
+    fields = [
+        r[f.name] if f.name in METRIC_COLUMNS else F.variant_get(r[f.name], "$", "string") for f in RAW_METRICS.fields
+    ]
+    ok = F.coalesce(ok, F.lit(False))
+    return rows.select(
+        *[F.col(f"_keep_{i}").alias(n) for i, n in enumerate(names)],
+        ok.alias("ok"),
+        *[F.when(ok, c).alias(f.name) for c, f in zip(fields, RAW_METRICS.fields, strict=True)],
     )
 
 
@@ -121,42 +120,31 @@ def decode_json(messages: DataFrame) -> DataFrame:
     Accepted rows carry the fields (absent ones NULL); rejected rows have all
     sample columns NULL and the original text (NULL for a NULL value).
     """
-    staged = messages.select(
-        "partition", "offset", decoded_record(F.col("value")).alias("_d"), F.col("value")
-    )
-    ok = F.col("_d.ok")
-    sample_cols = [F.when(ok, F.col(f"_d.{f.name}")).alias(f.name) for f in RAW_METRICS.fields]
-    return staged.select(
+    return decode_records(messages, "partition", "offset", "value").select(
         "partition",
         "offset",
-        *sample_cols,
-        (~ok).alias("rejected"),
-        F.when(~ok, record_text(F.col("value"))).alias("corrupt_record"),
+        *RAW_METRICS.names,
+        (~F.col("ok")).alias("rejected"),
+        F.when(~F.col("ok"), record_text(F.col("value"))).alias("corrupt_record"),
     )
 
 
 def decoded_samples(messages: DataFrame) -> DataFrame:
     """Every record as a sample row, all fields NULL for records that do not
     decode (they then have no time and count in no window)."""
-    d = messages.select(decoded_record(F.col("value")).alias("_d"))
-    return d.select(*[F.when(F.col("_d.ok"), F.col(f"_d.{f.name}")).alias(f.name) for f in RAW_METRICS.fields])
+    return decode_records(messages).drop("ok")
 
 
 def accepted_samples(messages: DataFrame) -> DataFrame:
     """Only the records that decode into samples, in the stored sample layout."""
-    d = messages.select(decoded_record(F.col("value")).alias("_d"))
-    return d.where(F.col("_d.ok")).select(*[F.col(f"_d.{f.name}").alias(f.name) for f in RAW_METRICS.fields])
+    return decode_records(messages).where("ok").drop("ok")
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Records that do not decode, with their position, record time and text."""
-    d = messages.select("partition", "offset", "timestamp", "value", decoded_record(F.col("value")).alias("_d"))
-    return d.where(~F.col("_d.ok")).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("record_time"),
-        record_text(F.col("value")).alias("raw_text"),
-    )
+    position = ["partition", "offset", F.col("timestamp").alias("record_time"), "value"]
+    rejects = decode_records(messages, *position).where("NOT ok")
+    return rejects.select("partition", "offset", "record_time", record_text(F.col("value")).alias("raw_text"))
 
 
 # ---------------------------------------------------------------- log blocks
@@ -177,9 +165,9 @@ def log_block(ts: Column, metrics: Sequence[tuple[str, Column]]) -> Column:
     return F.concat_ws("\n", log_header(ts), *lines)
 
 
-def render_log(counters: DataFrame) -> DataFrame:
-    """Each raw reading as its log block, with host and time."""
-    metrics = [(m, metric_expr(m)) for m in METRIC_COLUMNS]
+def render_log(counters: DataFrame, groups: Iterable[str | None] = tuple(METRIC_GROUPS)) -> DataFrame:
+    """Each raw reading as its log block of the chosen metric groups, with host and time."""
+    metrics = [(m, metric_expr(m)) for m in group_columns(normalize_groups(groups))]
     return counters.select("host", "ts", log_block(F.col("ts"), metrics).alias("block"))
 
 

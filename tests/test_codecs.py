@@ -57,6 +57,49 @@ def test_decode_matches_python(spark, data_root):
     assert rejected > 0
 
 
+def test_decode_takes_exactly_one_object(spark):
+    # Invented records: odd but valid ones, and ones that try to close the text around them.
+    values = [
+        '{"timestamp":"x","host":null,"cpu_load_percent":3}',
+        ' {"note":1,"note":{"a":[1,2],"a":2},"ram_used_gb":1.5e1} ',
+        '{"net_in_total_mb":123456789012345678901234567890}',
+        "{}",
+        '{"timestamp":"x"},0] junk',
+        '{"timestamp":"x"},"r":{"host":"y"}',
+        '{"timestamp":"x"}} junk',
+        '{"timestamp":"x"}]',
+        '{"timestamp":"x"} {"timestamp":"y"}',
+        '{"timestamp":"x"},{"timestamp":"y"}',
+        '{"timestamp":"x"',
+        '{"timestamp":5}',
+        '{"host":{"a":1}}',
+        '{"host":true}',
+        '{"cpu_load_percent":"3"}',
+        '{"cpu_load_percent":""}',
+        '{"cpu_load_percent":true}',
+        '{"cpu_load_percent":[1]}',
+        "[]",
+        '[{"timestamp":"x"}]',
+        "null",
+        '"text"',
+        "7",
+        "",
+        " ",
+        None,
+    ]
+    rows = [(0, i, None if v is None else v.encode()) for i, v in enumerate(values)]
+    rows.append((0, len(rows), b'{"host":"\xff"}'))
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    found = decode_json(messages).orderBy("offset").collect()
+    assert len(found) == len(rows)
+    for (_, i, value), row in zip(rows, found):
+        ok, obj = python_decode(value)
+        assert row.rejected == (not ok), value
+        for name in RAW_METRICS.names:
+            want = obj.get(name) if ok else None
+            assert row[name] == (float(want) if isinstance(want, int) else want), (value, name)
+
+
 def test_encode_round_trips(spark, data_root):
     raw = read_raw_metrics(spark, f"{data_root}/odd/raw_metrics.parquet")
     rows = raw.collect()
