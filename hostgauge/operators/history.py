@@ -12,10 +12,12 @@ Spark recompute a sliding frame for every row, so the work is split by time:
   ``b - sub_buckets`` and ``b``, and part of bucket ``b - sub_buckets``;
 * the partial buckets are handled inside one ``(key, bucket)`` partition that
   also holds a copy of the rows of the bucket one window earlier, shifted by
-  ``length``; running (prefix) frames give both partial sums in one sort;
+  ``length``; a running frame from either end gives the two partial sums;
 * the whole buckets in between come from the small per-bucket table, summed
-  within blocks of ``sub_buckets`` buckets so every difference stays at the
-  magnitude of one window and the mean keeps its precision.
+  within blocks of ``sub_buckets`` buckets.
+
+Only rows of the window itself are ever added up, never subtracted, so an
+extreme ratio outside a window leaves its mean exact.
 
 Every frame used is a running frame (unbounded preceding), which Spark
 evaluates incrementally. Partition sizes are bounded by the rows of one key in
@@ -45,15 +47,11 @@ def _micros(length: dt.timedelta) -> int:
 
 
 def per_time(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Points pre-aggregated per key and distinct time."""
-    return (
-        points.groupBy(*keys, "t")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("ratio"), F.lit(0.0)).alias("s"),
-            F.count("ratio").alias("c"),
-        )
-        .where(F.col("t").isNotNull())
+    """Points pre-aggregated per key and distinct time; those without a time stay, as one row per key."""
+    return points.groupBy(*keys, "t").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("ratio"), F.lit(0.0)).alias("s"),
+        F.count("ratio").alias("c"),
     )
 
 
@@ -78,7 +76,6 @@ def _bucket_info(times: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     in_block = Window.partitionBy(*keys, "block").orderBy("j")
     before = in_block.rangeBetween(Window.unboundedPreceding, -1)
     upto = in_block.rangeBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys, "block")
     later_in_block = (
         Window.partitionBy(*keys, "block")
         .orderBy(F.col("j").desc(), F.col("kind").asc())
@@ -88,7 +85,7 @@ def _bucket_info(times: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     cols = []
     for x in _SUMS:
         head = F.coalesce(F.sum(x).over(before), F.lit(0))
-        tail = F.sum(x).over(whole) - F.sum(x).over(upto)
+        tail = F.coalesce(F.sum(x).over(later_in_block), F.lit(0))
         cols.append(F.when(is_actual, head).otherwise(F.lit(0)).alias(f"head_{x}"))
         cols.append(F.when(is_actual, F.lit(0)).otherwise(tail).alias(f"tail_{x}"))
     # The first time after bucket b - k lies in the rest of that block (probe
@@ -109,7 +106,7 @@ def trailing_history(
 
     ``length`` in microseconds must be a multiple of ``sub_buckets``.
     """
-    return history_from_sums(per_time(points, keys), keys, length, sub_buckets)
+    return history_from_sums(per_time(points, keys).where("t IS NOT NULL"), keys, length, sub_buckets)
 
 
 def history_from_sums(
@@ -156,10 +153,9 @@ def history_from_sums(
     for x in _SUMS:
         zero = F.lit(0.0) if x == "s" else F.lit(0)
         own_upto = F.sum(F.when(is_own, F.col(x)).otherwise(zero)).over(asc)
-        copy_upto = F.sum(F.when(is_copy, F.col(x)).otherwise(zero)).over(asc)
-        copy_all = F.sum(F.when(is_copy, F.col(x)).otherwise(zero)).over(part)
+        copy_after = F.sum(F.when(is_copy, F.col(x)).otherwise(zero)).over(desc)
         between = F.sum(F.col(f"head_{x}")).over(part) + F.sum(F.col(f"tail_{x}")).over(part)
-        totals[x] = own_upto + between + (copy_all - copy_upto)
+        totals[x] = own_upto + between + copy_after
     first = F.coalesce(
         F.min(F.when(is_copy, F.col("t"))).over(desc),
         F.max("tail_first").over(part),

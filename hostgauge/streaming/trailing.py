@@ -15,7 +15,8 @@ like any DataFrame (no key's rows sit in one task), versioned by batch id.
 A batch writes its state and summaries to a fresh attempt folder and then a
 commit marker; a replayed batch that already has a marker is skipped, and
 readers only see committed attempts, so nothing is lost, repeated or
-overwritten across restarts.
+overwritten across restarts. Once a batch is committed, the state before it is
+removed if the same run wrote it.
 """
 
 from __future__ import annotations
@@ -46,6 +47,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run has written and no later batch reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_attempt() -> str:
     """A fresh attempt name; the letter in front keeps it text as a partition value."""
     return f"a{uuid.uuid4().hex}"
@@ -92,6 +99,7 @@ class TrailingRatioUpdater:
         self.batches = CommittedBatches(root)
         self.keys = tuple(keys)
         self.length = length
+        self.states: dict[int, str] = {}
 
     def _previous_state(self, spark: SparkSession, batch_id: int, like: DataFrame) -> DataFrame:
         empty = like.where(F.lit(False))
@@ -118,7 +126,11 @@ class TrailingRatioUpdater:
         if self.batches.attempt_of(spark, batch_id) is not None:
             return
         attempt = new_attempt()
-        new = per_time(self.to_points(batch), self.keys)
+        arrived_path = self.batches.path("arrived", batch_id, attempt)
+        sums = per_time(self.to_points(batch), self.keys)
+        sums.write.parquet(arrived_path)
+        arrived = spark.read.schema(sums.schema).parquet(arrived_path)
+        new = arrived.where(F.col("t").isNotNull())
         merged = (
             self._previous_state(spark, batch_id, new)
             .unionByName(new)
@@ -127,12 +139,16 @@ class TrailingRatioUpdater:
         )
         state_path = self.batches.path("state", batch_id, attempt)
         self._window(merged).write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-        summary = self._summaries(state, new, merged)
-        summary.write.parquet(self.batches.path("results", batch_id, attempt))
+        state = spark.read.schema(merged.schema).parquet(state_path)
+        self._summaries(state, arrived).write.parquet(self.batches.path("results", batch_id, attempt))
         self.batches.commit(spark, batch_id, attempt)
+        self.states[batch_id] = state_path
+        _remove(spark, arrived_path)
+        if old := self.states.pop(batch_id - 1, None):
+            _remove(spark, old)
 
-    def _summaries(self, state: DataFrame, new: DataFrame, merged: DataFrame) -> DataFrame:
+    def _summaries(self, state: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The current summary, or that of every key that received rows, with or without a time."""
         aggs = [
             F.min("t").alias("window_start_ts"),
             F.max("t").alias("window_end_ts"),
@@ -141,7 +157,7 @@ class TrailingRatioUpdater:
         ]
         if not self.keys:
             return state.agg(*aggs).where(F.col("points_count") > 0)
-        touched = new.select(*self.keys).distinct()
+        touched = arrived.select(*self.keys).distinct()
         cond = None
         for k in self.keys:
             c = state[k].eqNullSafe(touched[k])
