@@ -9,6 +9,7 @@ from hostgauge.functions.times import (
     iso_text,
     log_header,
     parse_sample_time,
+    sample_day,
     stored_text,
 )
 from hostgauge.functions.units import bytes_to_gb, bytes_to_mb, convert_bytes
@@ -21,5 +22,6 @@ __all__ = [
     "log_header",
     "parse_sample_time",
     "safe_ratio",
+    "sample_day",
     "stored_text",
 ]

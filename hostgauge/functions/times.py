@@ -32,6 +32,13 @@ def parse_sample_time(text: Column | str) -> Column:
     return F.when(text.rlike(TIME_SHAPE), utc.try_cast("timestamp"))
 
 
+def sample_day(text: Column | str) -> Column:
+    """The UTC date of a text sample time, NULL when it is not a time."""
+    text = F.col(text) if isinstance(text, str) else text
+    day = F.substring(F.btrim(text, F.lit(" \t\n\x0b\f\r")), 1, len("YYYY-MM-DD"))
+    return F.when(parse_sample_time(text).isNotNull(), day.try_cast("date"))
+
+
 def _with_fraction(ts: Column, date_part: str) -> Column:
     # Shift so that formatting in the session zone shows the UTC wall time.
     wall = F.to_utc_timestamp(ts, F.current_timezone())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostgauge.functions import convert_bytes, iso_text, parse_sample_time, safe_ratio
-from hostgauge.schema import BYTE_COLUMNS, METRIC_COLUMNS, METRIC_GROUPS, METRIC_SOURCES
+from hostgauge.schema import BYTE_COLUMNS, EVENT_DATE, METRIC_COLUMNS, METRIC_GROUPS, METRIC_SOURCES
 
 
 def strip_qualifiers(df: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -95,11 +95,27 @@ def net_ratio(df: DataFrame) -> DataFrame:
     return with_net_ratio(select_net_columns(df))
 
 
+def near_range(df: DataFrame, start: dt.datetime, end: dt.datetime, text: str = "timestamp") -> DataFrame:
+    """A superset of the rows with a time in ``(start, end]`` that the scan itself can apply.
+
+    A table stored by day is read only where its days meet the range. In any
+    other table, row groups are skipped by their least and greatest time text:
+    a time in the range starts with one of its dates, which sort as text, or
+    with white space, which sorts before ``0``.
+    """
+    first, last = (x.astimezone(dt.timezone.utc).date() for x in (start, end))
+    value = F.col(text)
+    in_range = (value >= F.lit(first.isoformat())) & (value < F.lit((last + dt.timedelta(days=1)).isoformat()))
+    if EVENT_DATE in df.columns:
+        df = df.where(F.col(EVENT_DATE).between(F.lit(first), F.lit(last)))
+    return df.where((value < F.lit("0")) | in_range)
+
+
 def time_range_filter(
     df: DataFrame, start: dt.datetime, end: dt.datetime, column: str = "timestamp"
 ) -> DataFrame:
     """Rows whose parsed time lies in ``(start, end]``, the time parsed in place."""
-    parsed = parse_event_time(df, column)
+    parsed = parse_event_time(near_range(df, start, end, column), column).drop(EVENT_DATE)
     return parsed.where((F.col(column) > F.lit(start)) & (F.col(column) <= F.lit(end)))
 
 

@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostgauge.functions import bytes_to_mb, parse_sample_time, safe_ratio
-from hostgauge.schema import SUMMARY_COLUMNS
+from hostgauge.operators.samples import near_range
+from hostgauge.schema import EVENT_DATE, SUMMARY_COLUMNS
 from hostgauge.session import checkpoint_root
 
 DEFAULT_LENGTH = dt.timedelta(minutes=10)
 
-Narrow = Callable[[DataFrame, dt.datetime], DataFrame]
+Narrow = Callable[[DataFrame, dt.datetime, dt.datetime], DataFrame]
 
 
 def _interval(length: dt.timedelta) -> Column:
@@ -40,14 +41,15 @@ def _interval(length: dt.timedelta) -> Column:
 def sample_points(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Points from sample rows (text ``timestamp`` and the two MB counters).
 
-    The raw text is kept as ``time_text`` so that :func:`text_time_narrow` can
-    filter on it before parsing.
+    The raw text is kept as ``time_text``, and the day of a table stored by day,
+    so that :func:`text_time_narrow` can filter on them before parsing.
     """
     return samples.select(
         *keys,
         parse_sample_time("timestamp").alias("t"),
         safe_ratio("net_in_total_mb", "net_out_total_mb").alias("ratio"),
         F.col("timestamp").alias("time_text"),
+        *[c for c in samples.columns if c == EVENT_DATE],
     )
 
 
@@ -60,22 +62,14 @@ def counter_points(counters: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def text_time_narrow(points: DataFrame, lower: dt.datetime) -> DataFrame:
-    """Cheap, pushable superset of ``t > lower`` on the raw time text.
-
-    A text that reads as a time after ``lower`` either starts with white space
-    (every white-space character sorts before ``0``) or starts with a date at
-    or after ``lower``'s date, and ISO dates sort as text. Parquet min/max
-    statistics then skip row groups that hold only older samples.
-    """
-    day = lower.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
-    text = F.col("time_text")
-    return points.where((text < F.lit("0")) | (text >= F.lit(day)))
+def text_time_narrow(points: DataFrame, lower: dt.datetime, upper: dt.datetime) -> DataFrame:
+    """Pushable bounds on the time text and day of :func:`sample_points`."""
+    return near_range(points, lower, upper, "time_text")
 
 
-def time_narrow(points: DataFrame, lower: dt.datetime) -> DataFrame:
-    """Pushable lower bound on a stored timestamp column ``t``."""
-    return points.where(F.col("t") > F.lit(lower))
+def time_narrow(points: DataFrame, lower: dt.datetime, upper: dt.datetime) -> DataFrame:
+    """Pushable bounds on a stored timestamp column ``t``."""
+    return points.where((F.col("t") > F.lit(lower)) & (F.col("t") <= F.lit(upper)))
 
 
 def summarize(
@@ -106,7 +100,10 @@ def summarize(
 
 def newest_time(points: DataFrame) -> dt.datetime | None:
     """The anchor: the greatest time over all points (one scalar to the driver),
-    as an aware UTC datetime."""
+    as an aware UTC datetime. Of a table stored by day only the last day's times are read."""
+    if EVENT_DATE in points.columns:
+        last = points.agg(F.max(EVENT_DATE)).first()[0]
+        points = points.where(F.col(EVENT_DATE) == F.lit(last))
     value = points.agg(F.max("t")).first()[0]
     return None if value is None else value.astimezone(dt.timezone.utc)
 
@@ -138,7 +135,7 @@ def trailing_summary(
         return summarize(points.where(F.lit(False))).where(F.lit(False))
     lower = anchor - length
     if narrow is not None:
-        points = narrow(points, lower)
+        points = narrow(points, lower, anchor)
     inside = _in_window(F.lit(lower), F.lit(anchor))
     return summarize(points, inside=inside).where(F.col("points_count") > 0)
 
@@ -198,6 +195,8 @@ def window_bounds(
 
 def range_summary(points: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The summary of the points with ``start < t <= end``: always exactly one row."""
+    if "time_text" in points.columns:
+        points = text_time_narrow(points, start, end)
     return summarize(points, inside=_in_window(F.lit(start), F.lit(end)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostgauge.operators import codecs, samples as ops, trailing as tr
 from hostgauge.plans.jobs import append_trailing_summary, net_ratio_summary
 from hostgauge.schema import SUMMARY, SUMMARY_COLUMNS, WAREHOUSE_FIELDS
-from hostgauge.session import checkpoint_root, scratch_dir
+from hostgauge.session import scratch_dir
 from hostgauge.sources import catalog, files, topics
 from hostgauge.sources.tables import (
     read_host_counters,
@@ -110,17 +110,17 @@ def counter_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _message_points(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded message points, written once to the checkpoint folder: the
-    window needs two passes (anchor, then window) and parsing JSON costs more
-    than reading back three columns."""
-    checkpoint_root(spark)
-    points = tr.sample_points(codecs.decoded_samples(_messages(spark, data_dir)), keys)
-    return points.select(*keys, "t", "ratio").checkpoint(eager=True)
+    """Decoded message points, written once as Parquet: the window needs two
+    passes (anchor, then window), and the second skips row groups by time."""
+    points = tr.sample_points(codecs.decoded_samples(_messages(spark, data_dir)), keys).select(*keys, "t", "ratio")
+    folder = scratch_dir(spark, "message_points")
+    points.write.parquet(folder)
+    return spark.read.schema(points.schema).parquet(folder)
 
 
 def message_trailing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary straight from the topic's records, without landing them."""
-    return tr.trailing_summary(_message_points(spark, data_dir)).select(*SUMMARY_COLUMNS)
+    return tr.trailing_summary(_message_points(spark, data_dir), narrow=tr.time_narrow).select(*SUMMARY_COLUMNS)
 
 
 def message_trailing_ratio_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +172,10 @@ def earliest_window_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the twenty earliest samples inside the trailing window."""
     raw = _raw(spark, data_dir)
     anchor = tr.newest_time(tr.sample_points(raw))
-    frame = _preview_frame(raw).withColumnRenamed("timestamp", "t")
-    if anchor is None:
-        frame = frame.where(F.lit(False))
-    else:
-        lower = anchor - tr.DEFAULT_LENGTH
-        frame = frame.where((F.col("t") > F.lit(lower)) & (F.col("t") <= F.lit(anchor)))
+    window = raw.where(F.lit(False)) if anchor is None else ops.near_range(raw, anchor - tr.DEFAULT_LENGTH, anchor)
+    frame = _preview_frame(window).withColumnRenamed("timestamp", "t")
+    if anchor is not None:
+        frame = tr.time_narrow(frame, anchor - tr.DEFAULT_LENGTH, anchor)
     top = tr.earliest(frame, 20).withColumnRenamed("t", "timestamp")
     return files.console_preview(top, 20)
 
@@ -319,7 +317,7 @@ def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the sample table in the catalog as ``default.raw_metrics`` and read it by name."""
     name = catalog.register_table(
-        spark, "default.raw_metrics", table_path(data_dir, "raw_metrics"), schema=_raw(spark, data_dir).schema
+        spark, "default.raw_metrics", table_path(data_dir, "raw_metrics"), schema=_raw(spark, data_dir).schema, move=True
     )
     return catalog.catalog_scan(spark, name)
 

@@ -16,7 +16,7 @@ from hostgauge.operators.trailing import sample_points
 from hostgauge.schema import HOST_COUNTERS, METRIC_MESSAGES, RAW_METRICS
 from hostgauge.session import scratch_dir
 from hostgauge.sources.files import read_lines
-from hostgauge.sources.tables import table_path
+from hostgauge.sources.tables import read_raw_metrics, table_path
 from hostgauge.streaming import ingest, publish
 from hostgauge.streaming.sinks import run_to_end
 from hostgauge.streaming.sources import stream_files
@@ -45,7 +45,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic's samples in a sample table folder, rejects aside; returns the table."""
     root = scratch_dir(spark, "ingest")
     run_to_end(*ingest.start_ingest(_message_stream(spark, data_dir), f"{root}/raw_metrics", f"{root}/rejects", f"{root}/_checkpoints"))
-    return spark.read.schema(RAW_METRICS).parquet(f"{root}/raw_metrics")
+    return read_raw_metrics(spark, f"{root}/raw_metrics").select(RAW_METRICS.names)
 
 
 def stream_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:

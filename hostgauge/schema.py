@@ -17,6 +17,9 @@ METRIC_GROUPS: dict[str, tuple[str, ...]] = {
 
 METRIC_COLUMNS: tuple[str, ...] = tuple(c for cols in METRIC_GROUPS.values() for c in cols)
 
+# Partition column of a sample table stored by day; samples without a time have none.
+EVENT_DATE = "event_date"
+
 # Sample table as the warehouse stores it: text time, nine metrics, reporting host.
 RAW_METRICS = T.StructType(
     [T.StructField("timestamp", T.StringType())]

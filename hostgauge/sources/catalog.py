@@ -24,18 +24,23 @@ def register_table(
     path: str,
     fmt: str = "parquet",
     schema: StructType | None = None,
+    move: bool = False,
 ) -> str:
     """Register files at ``path`` as the external catalog table ``name``, with
     the declared ``schema`` when given.
 
-    An existing external table of that name is pointed at ``path``; a managed
-    table of that name is never replaced, so its data cannot be lost.
+    An existing external table of that name is pointed at ``path`` only with
+    ``move``; without it another location is an error. A managed table of that
+    name is never replaced, so its data cannot be lost.
     """
     if spark.catalog.tableExists(name):
         info = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
         kind = next((r.data_type for r in info if r.col_name == "Type"), "")
         if kind.upper() != "EXTERNAL":
             raise ValueError(f"{name} is a {kind or 'managed'} table; not replacing it")
+        location = next((r.data_type for r in info if r.col_name == "Location"), "")
+        if not move and location.split(":", 1)[-1].rstrip("/") != path.split(":", 1)[-1].rstrip("/"):
+            raise ValueError(f"{name} lies at {location}; give move=True to point it at {path}")
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hostgauge import schema as S
+from hostgauge.functions import sample_day
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_raw_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Landed samples: text time, nine metrics, host."""
+    """Landed samples: text time, nine metrics, host, and the day if the table is stored by day."""
     return read_parquet(spark, path, S.RAW_METRICS)
 
 
+def append_raw_metrics(samples: DataFrame, path: str) -> None:
+    """Append samples to a Parquet table stored by day, so that jobs on a time range read only its days."""
+    by_day = samples.withColumn(S.EVENT_DATE, sample_day("timestamp"))
+    by_day.write.mode("append").partitionBy(S.EVENT_DATE).parquet(path)
+
+
 def read_host_counters(spark: SparkSession, path: str) -> DataFrame:
     """Raw readings: host, reading time, CPU percentage and byte counters."""
     return read_parquet(spark, path, S.HOST_COUNTERS)

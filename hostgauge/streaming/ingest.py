@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hostgauge.functions import sample_day
 from hostgauge.operators.codecs import accepted_samples, delimited_line, message_rejects
-from hostgauge.schema import RAW_METRICS
+from hostgauge.schema import EVENT_DATE, RAW_METRICS
 from hostgauge.streaming.sinks import start_file_sink
 
 
@@ -22,10 +23,11 @@ def start_ingest(
     checkpoint: str,
     interval: str | None = None,
 ) -> list[StreamingQuery]:
-    """Accepted samples as Parquet files in the sample table's folder; rejects
-    with their text, partition, offset and record time in their own folder."""
+    """Accepted samples as Parquet files in the sample table's folder, stored by
+    day; rejects with their text, partition, offset and record time in their own folder."""
+    samples = accepted_samples(records).withColumn(EVENT_DATE, sample_day("timestamp"))
     return [
-        start_file_sink(accepted_samples(records), table_folder, f"{checkpoint}/samples", interval=interval),
+        start_file_sink(samples, table_folder, f"{checkpoint}/samples", interval=interval, partition_by=EVENT_DATE),
         start_file_sink(message_rejects(records), rejects_folder, f"{checkpoint}/rejects", interval=interval),
     ]
 

@@ -20,17 +20,26 @@ def start_file_sink(
     fmt: str = "parquet",
     interval: str | None = None,
     name: str | None = None,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
     """Append a stream to files; the sink's log plus the checkpoint make a
     restart lose and repeat nothing."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if fmt == "text":
         writer = writer.option("lineSep", "\n")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, interval).start(folder)
 
 
+def start_console_sink(df: DataFrame, checkpoint: str, rows: int = 20, interval: str | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of every batch, untruncated."""
+    writer = df.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
+    return with_trigger(writer.option("checkpointLocation", checkpoint), interval).start()
+
+
 def start_kafka_sink(
     records: DataFrame,
     bootstrap_servers: str,

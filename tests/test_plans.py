@@ -16,7 +16,9 @@ def plan_text(df):
 def test_flagship_pushes_the_text_range_to_the_scan(spark, data_root):
     raw = read_raw_metrics(spark, f"{data_root}/sf0.01/raw_metrics.parquet")
     plan = plan_text(net_ratio_summary(raw))
-    assert "Or(LessThan(timestamp,0),GreaterThanOrEqual(timestamp," in plan
+    assert "Or(LessThan(timestamp,0),And(GreaterThanOrEqual(timestamp," in plan or (
+        "Or(LessThan(timestamp,0),GreaterThanOrEqual(timestamp," in plan and "Or(LessThan(timestamp,0),LessThan(timestamp,2" in plan
+    )
     assert "ReadSchema: struct<timestamp:string,net_in_total_mb:double,net_out_total_mb:double>" in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
