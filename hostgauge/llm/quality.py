@@ -42,9 +42,17 @@ RIDGE = 1e-4
 SPREAD = 2.5
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sum of the values before each place; counts of flags fit 32 bits, as no batch holds 2 GB."""
+    kind = np.int32 if values.dtype == bool else np.float64
+    sums = np.zeros(len(values) + 1, kind)
+    np.cumsum(values, dtype=kind, out=sums[1:])
+    return sums
+
+
 def _share(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Mean of `flags` over each text's stretch, 0 for empty stretches."""
-    sums = np.concatenate(([0], np.cumsum(flags, dtype=np.float64)))
+    sums = _sums(flags)
     return np.diff(sums[first]) / np.maximum(np.diff(first), 1)
 
 
@@ -68,7 +76,7 @@ def statistics(column: pa.Array) -> np.ndarray:
     hashes = words.hashes()
     pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
     sign = np.isin(np.arange(256), list(BYTE_CLASSES["sign"]))[words.data[words.end - 1]] if len(hashes) else hashes
-    lower = np.concatenate(([0], np.cumsum((data >= 0x61) & (data < 0x7B))))
+    lower = _sums((data >= 0x61) & (data < 0x7B))
     no_lower = lower[words.end - low] == lower[words.start - low]
     lines = np.concatenate(([0], np.flatnonzero(data == 0x0A) + 1)) if len(data) else np.empty(0, np.int64)
     lines = np.unique(np.concatenate((lines, cuts[:-1][np.diff(cuts) > 0])))
@@ -233,15 +241,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", least: float = 0.5) -> DataFrame:
     """The documents whose text scores at least `least`, all columns as they were."""
-    model = learn_from(document_statistics(documents, [key]), labels, key)
+    model = learn_from(stored(document_statistics(documents, [key]), "statistics"), labels, key)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        batches = bounded(iter([pa.RecordBatch.from_arrays([column], names=["text"])]))
-        scores = [model.score(statistics(b.column("text"))) for b in batches]
-        return pd.Series(np.concatenate(scores) if scores else np.empty(0))
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            yield batch.filter(pa.array(model.score(statistics(batch.column("text"))) >= least))
 
-    return documents.filter(score("text") >= least)
+    return documents.mapInArrow(good, documents.schema)
