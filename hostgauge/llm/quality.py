@@ -43,8 +43,8 @@ SPREAD = 2.5
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
-    """Sum of the values before each place; counts of flags fit 32 bits, as no batch holds 2 GB."""
-    kind = np.int32 if values.dtype == bool else np.float64
+    """Sum of the values before each place, in whole numbers; flags fit 32 bits, as no batch holds 2 GB."""
+    kind = np.int32 if values.dtype == bool else np.int64
     sums = np.zeros(len(values) + 1, kind)
     np.cumsum(values, dtype=kind, out=sums[1:])
     return sums
@@ -56,12 +56,28 @@ def _share(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(sums[first]) / np.maximum(np.diff(first), 1)
 
 
+def _class_shares(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Share of each byte class in each text, one column per class."""
+    sizes = np.diff(cuts)
+    places = np.repeat(np.arange(len(sizes)) << 8, sizes)
+    places += data
+    counts = np.bincount(places, minlength=len(sizes) << 8).reshape(-1, 256)
+    shares = [counts[:, list(kinds)].sum(axis=1) for kinds in BYTE_CLASSES.values()]
+    return np.stack(shares, axis=1) / np.maximum(sizes, 1)[:, None]
+
+
 def _distinct_share(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Distinct values of each text over all its values, 1 for empty texts."""
+    """Distinct values of each text over all its values, 1 for empty texts.
+
+    Hashes are told apart by their upper 40 bits, below the text's number, so
+    that one plain sort brings equal values of a text together.
+    """
     sizes = np.diff(first)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    once = np.unique(values ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
-    return np.where(sizes > 0, np.bincount(text[once], minlength=len(sizes)) / np.maximum(sizes, 1), 1.0)
+    marked = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(40), sizes)
+    marked |= values[first[0] : first[-1]] >> np.uint64(24)
+    marked.sort()
+    once = marked[np.flatnonzero(np.diff(marked, prepend=~marked[:1]))] >> np.uint64(40)
+    return np.where(sizes > 0, np.bincount(once.astype(np.int64), minlength=len(sizes)) / np.maximum(sizes, 1), 1.0)
 
 
 def statistics(column: pa.Array) -> np.ndarray:
@@ -69,12 +85,13 @@ def statistics(column: pa.Array) -> np.ndarray:
     words = find_words(column)
     low, high = words.bounds[0], words.bounds[-1]
     data, cuts = words.data[low:high], words.bounds - low
-    out = [_share(np.isin(np.arange(256), list(kinds))[data], cuts) for kinds in BYTE_CLASSES.values()]
-    lengths = (words.end - words.start).astype(np.float64)
+    lengths = words.end - words.start
     mean = _share(lengths, words.first)
     spread = np.sqrt(np.maximum(_share(lengths**2, words.first) - mean**2, 0))
     hashes = words.hashes()
-    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
+    following = np.append(hashes[1:], np.uint64(0))[: len(hashes)]
+    following[words.first[1:][np.diff(words.first) > 0] - 1] = 0  # a text's last word has none after it
+    pairs = mix(hashes * np.uint64(3) + following)
     sign = np.isin(np.arange(256), list(BYTE_CLASSES["sign"]))[words.data[words.end - 1]] if len(hashes) else hashes
     lower = _sums((data >= 0x61) & (data < 0x7B))
     no_lower = lower[words.end - low] == lower[words.start - low]
@@ -84,17 +101,17 @@ def statistics(column: pa.Array) -> np.ndarray:
     # Two lines are taken for the same when they have equal length and equal first word.
     line_words = np.append(hashes, np.uint64(0))[np.searchsorted(words.start - low, lines)]
     line_values = mix(line_words + np.diff(np.append(lines, len(data))).astype(np.uint64))
-    out += [
+    out = [
         np.log1p(np.diff(words.first)),
         np.log1p(mean),
         np.log1p(spread),
         _distinct_share(hashes, words.first),
-        _distinct_share(pairs, np.minimum(words.first, len(pairs))),
+        _distinct_share(pairs, words.first),
         _share(sign, words.first),
         _share(no_lower, words.first),
         _distinct_share(line_values, np.searchsorted(lines, cuts)),
     ]
-    return np.stack(out, axis=1)
+    return np.column_stack((_class_shares(data, cuts), *out))
 
 
 def _kinds(df: DataFrame, columns: list[str]) -> list[str]:
@@ -102,15 +119,15 @@ def _kinds(df: DataFrame, columns: list[str]) -> list[str]:
 
 
 def document_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns `keep` and the statistics of `text` as an array of doubles."""
+    """Columns `keep` and the statistics of `text`, an array of doubles named _statistics."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = pa.array(list(statistics(batch.column("text"))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), rows], names=[*keep, "statistics"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), rows], names=[*keep, "_statistics"])
 
     columns = list(dict.fromkeys([*keep, "text"]))
-    return documents.select(*columns).mapInArrow(run, ", ".join([*_kinds(documents, keep), "statistics array<double>"]))
+    return documents.select(*columns).mapInArrow(run, ", ".join([*_kinds(documents, keep), "_statistics array<double>"]))
 
 
 def held_out(key: str) -> Column:
@@ -160,7 +177,7 @@ def fourier_features(rows: np.ndarray) -> np.ndarray:
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("statistics").flatten().to_numpy().reshape(batch.num_rows, -1)
+    return batch.column("_statistics").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
 def fit_quality(known: DataFrame, label: str = "quality", most_rows: int = TRAINING_ROWS) -> QualityModel:
@@ -168,8 +185,8 @@ def fit_quality(known: DataFrame, label: str = "quality", most_rows: int = TRAIN
 
     Rows without a label are left out. Without any rows, all texts score just over one half.
     """
-    known = known.select("statistics", F.col(label).cast("double").alias("label")).filter("label in (0, 1)")
-    mark = F.xxhash64("statistics", "label")
+    known = known.select("_statistics", F.col(label).cast("double").alias("label")).filter("label in (0, 1)")
+    mark = F.xxhash64("_statistics", "label")
     count = known.count()
     if not count:
         width = len(STATISTICS)
@@ -178,7 +195,7 @@ def fit_quality(known: DataFrame, label: str = "quality", most_rows: int = TRAIN
         known = known.filter(F.pmod(mark, F.lit(1_000_000)) < int(1_000_000 * most_rows / count))
     known = known.withColumn("fold", F.pmod(F.shiftright(mark, 20), F.lit(FOLDS)).cast("int"))
     known = stored(known.repartition(TRAINING_PARTITIONS), "training")
-    each = [F.element_at("statistics", i + 1) for i in range(len(STATISTICS))]
+    each = [F.element_at("_statistics", i + 1) for i in range(len(STATISTICS))]
     row = known.agg(*[f(c) for c in each for f in (F.avg, F.stddev_pop)]).first()
     model = QualityModel(np.array(row[::2]), np.maximum(np.array(row[1::2]), 1e-6), np.zeros(FEATURES + 1), np.zeros(1), np.zeros(1))
 
@@ -221,13 +238,14 @@ def score_statistics(rows: DataFrame, model: QualityModel, keep: list[str]) -> D
                 scores = pa.array(model.score(_matrix(batch)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), scores], names=[*keep, "score"])
 
-    return rows.select(*keep, "statistics").mapInArrow(run, ", ".join([*_kinds(rows, keep), "score double"]))
+    return rows.select(*keep, "_statistics").mapInArrow(run, ", ".join([*_kinds(rows, keep), "score double"]))
 
 
 def learn_from(rows: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel:
     """Fit on the labelled rows of a statistics table that are not held out."""
     known = labels.select(F.col(key).alias("labelled"), "quality").filter(~held_out("labelled"))
-    return fit_quality(rows.join(known, rows[key] == known.labelled))
+    rows = rows.select(F.col(key).alias("_key"), "_statistics")
+    return fit_quality(rows.join(known, F.col("_key") == F.col("labelled")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,10 +259,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", least: float = 0.5) -> DataFrame:
     """The documents whose text scores at least `least`, all columns as they were."""
-    model = learn_from(stored(document_statistics(documents, [key]), "statistics"), labels, key)
+    rows = stored(document_statistics(documents, documents.columns), "statistics")
+    model = learn_from(rows, labels, key)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            yield batch.filter(pa.array(model.score(statistics(batch.column("text"))) >= least))
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(model.score(_matrix(batch)) >= least)).drop_columns(["_statistics"])
 
-    return documents.mapInArrow(good, documents.schema)
+    return rows.mapInArrow(good, documents.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hostgauge.llm.words import text_bytes
 from hostgauge.session import scratch_dir
 
-TEXT_BYTES_AT_ONCE = 1 << 23
+TEXT_BYTES_AT_ONCE = 1 << 21
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def bounded(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about 8 MB of text, or a single longer row."""
+    """Cut batches so that each holds about 2 MB of text, or a single longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -160,6 +160,16 @@ def test_token_counts_match_the_library(documents, texts):
     assert token_counts.counter(path).count(rows).tolist() == [size(t) for t in rows]
 
 
+def test_quality_statistics_do_not_depend_on_neighbouring_texts():
+    texts = ["one two one two", None, "", "two", "a-b 7\n\na-b 7", "Ärger  ohne Ende " * 50, "one two one two"]
+    together = quality.statistics(pa.array(texts))
+    alone = np.concatenate([quality.statistics(pa.array([t], pa.string())) for t in texts])
+    assert (together == alone).all()
+    named = dict(zip(quality.STATISTICS, together[0], strict=True))
+    assert named["lower"] == 12 / 15 and named["blank"] == 3 / 15
+    assert named["distinct_words"] == 2 / 4 and named["distinct_pairs"] == 3 / 4
+
+
 def test_quality_separates_held_out_texts(spark):
     """The poor texts are made up: every word ends in a sign, or one word repeats."""
     rng = random.Random(6)
@@ -168,7 +178,10 @@ def test_quality_separates_held_out_texts(spark):
     rows = [(i, t, int(i < 400)) for i, t in enumerate(good + poor)]
     documents = spark.createDataFrame([r[:2] for r in rows] + [(500, None), (501, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
-    kept = {r.doc_id for r in quality.keep_good(documents, labels).collect()} - {500, 501}
+    clashing = documents.selectExpr("*", "'x' quality", "'y' score", "doc_id labelled")
+    found = quality.keep_good(clashing, labels)
+    assert found.columns == clashing.columns
+    kept = {r.doc_id for r in found.collect()} - {500, 501}
     assert len(kept ^ set(range(400))) <= 5
     none = quality.keep_good(documents, labels.limit(0))
     assert none.count() == documents.count()
