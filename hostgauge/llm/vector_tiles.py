@@ -1,9 +1,9 @@
 """Exact top-k search: every query vector against every stored vector, in tiles.
 
-Vectors are dealt into shards by id and each shard meets the query set once.
-Within a shard, matrix products of query tiles and vector tiles give the scores;
-each tile keeps only what can still reach a query's top list, and the lists of
-all shards are merged in two rounds.
+Vectors are dealt into shards and queries into blocks, both by id and of bounded
+size, and each shard meets each block once. There, matrix products of query tiles
+and vector tiles give the scores; each tile keeps only what can still reach a
+query's top list, and the lists of all shards are merged in two rounds.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 QUERY_TILE = 256
 VECTOR_TILE = 4096
-SHARD_ROWS = 50_000
+GROUP_NUMBERS = 3_200_000  # vector components in a shard or a block: 50,000 vectors of 64
 LEAST_SHARDS = 64
 MERGE_BRANCHES = 32
 EXACT = float(1 << 53)
@@ -67,11 +67,18 @@ def top_lists(
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & usable("vector")).withColumn("length", F.size("vector"))
-    shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
-    stored = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).drop("asks")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    asked = rows.filter("asks").select(
-        F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length"), every_shard.alias("query_shard")
+    asked = rows.filter("asks")
+    shards, blocks = (-(-(x.agg(F.sum("length")).first()[0] or 0) // GROUP_NUMBERS) for x in (rows, asked))
+    shards, blocks = max(LEAST_SHARDS, shards), max(1, blocks)
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
+    every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks))
+    stored = rows.select("id", "vector", "length", shard.alias("shard"), every_block.alias("block"))
+    asked = asked.select(
+        F.col("id").alias("query_id"),
+        F.col("vector").alias("query"),
+        F.col("length").alias("query_length"),
+        every_shard.alias("query_shard"),
+        block.alias("query_block"),
     )
 
     def in_shard(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -94,8 +101,8 @@ def top_lists(
         return pa.table({"query_id": query, "id": other, "score": score})
 
     lists = (
-        stored.groupBy("length", "shard")
-        .cogroup(asked.groupBy("query_length", "query_shard"))
+        stored.groupBy("length", "shard", "block")
+        .cogroup(asked.groupBy("query_length", "query_shard", "query_block"))
         .applyInArrow(in_shard, f"query_id long, id long, score {score_type}")
     )
     best_first = [F.col("score").asc() if nearest else F.col("score").desc(), F.col("id")]

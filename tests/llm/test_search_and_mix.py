@@ -18,7 +18,7 @@ def vectors(spark):
     return data.astype(float), spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
 
 
-def test_top_products_match_brute_force(vectors):
+def check_top_products(vectors):
     data, frame = vectors
     whole = np.floor(data * 256).astype(int)
     found = {}
@@ -31,6 +31,22 @@ def test_top_products_match_brute_force(vectors):
     assert not found
 
 
+def test_top_products_match_brute_force(vectors):
+    check_top_products(vectors)
+
+
+def test_no_task_holds_all_queries(vectors, monkeypatch):
+    whole = vector_tiles.as_matrix
+
+    def bounded(ids, rows):
+        assert len(ids) <= 30, "60 queries in blocks of about 10"
+        return whole(ids, rows)
+
+    monkeypatch.setattr(vector_tiles, "GROUP_NUMBERS", 10 * 24, raising=False)
+    monkeypatch.setattr(vector_tiles, "as_matrix", bounded)
+    check_top_products(vectors)
+
+
 def test_neighbours_reach_the_recall(vectors):
     data, frame = vectors
     found = {}
