@@ -4,15 +4,18 @@ A pseudo-rotation (random signs, then a fast Hadamard transform, three times)
 turns each unit vector; its bucket is the signed axis it points to most. Each
 of several rotations gives a table. A query looks into the buckets of the axes
 it leans to most in each table, and the vectors found there are ranked by their
-exact distance.
+exact distance. A query that finds too few this way then looks into all buckets.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostgauge.llm.tables import stored
 from hostgauge.llm.vector_tiles import top_lists, usable
 
 TABLES = 16
@@ -42,8 +45,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def probed_pairs(queries: np.ndarray, vectors: np.ndarray, tables: int, probes: int):
-    """Pairs (query, vector) that share a probed bucket, each once, a bounded number at a time."""
+def probed_pairs(queries: np.ndarray, vectors: np.ndarray, tables: int, probes: int | None):
+    """Pairs (query, vector) that share a probed bucket, each once, a bounded number at a time.
+
+    With `probes` None every bucket is probed.
+    """
     asked, held = unit(queries), unit(vectors)
     lookups = []
     for table in range(tables):
@@ -74,10 +80,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
     """Each query's k nearest vectors found, by Euclidean distance: query_id, rank, vec_id, score.
 
     Every vector is in the index. Vectors that are null or zero or hold null or
-    non-finite components take no part. More tables or probes find more.
+    non-finite components take no part. More tables or probes find nearer ones.
+    Every query gets k rows, or all other vectors if there are fewer.
     """
 
-    def search(query_ids, queries, ids, data, k):
+    def search(query_ids, queries, ids, data, k, tables=tables, probes=probes):
         for query, vector in probed_pairs(queries, data, tables, probes):
             other = query_ids[query] != ids[vector]
             query, vector = query[other], vector[other]
@@ -89,7 +96,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
             yield query, vector, -distance
 
     some = vectors.filter(usable("embedding") & F.exists("embedding", lambda x: x != 0))
-    return top_lists(some, is_query, k, search, "double", nearest=True)
+    found = stored(top_lists(some, is_query, k, search, "double", nearest=True), "neighbours")
+    full = found.filter(F.col("rank") == k).select("query_id")
+    rest = top_lists(some, is_query, k, partial(search, tables=1, probes=None), "double", nearest=True, answered=full)
+    return found.join(full, "query_id", "left_semi").unionByName(rest)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

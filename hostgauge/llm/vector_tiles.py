@@ -57,18 +57,31 @@ def keep_best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
 
 
 def top_lists(
-    vectors: DataFrame, is_query: Column, k: int, search: Search, score_type: str, nearest: bool, key: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame,
+    is_query: Column,
+    k: int,
+    search: Search,
+    score_type: str,
+    nearest: bool,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    answered: DataFrame | None = None,
 ) -> DataFrame:
     """The k best vectors for each query: query_id, rank (from 1), `key`, score.
 
     `search` scores a query tile against one shard, larger meaning better;
     `nearest` turns the sign of its scores for distances. Only vectors of equal
     length are compared. Null ids take no part; ids that repeat count once.
+    Queries whose query_id is in `answered` are left out.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     rows = rows.filter(F.col("id").isNotNull() & usable("vector")).withColumn("length", F.size("vector"))
     asked = rows.filter("asks")
+    if answered is not None:
+        asked = asked.join(answered, F.col("id") == F.col("query_id"), "left_anti")
     shards, blocks = (-(-(x.agg(F.sum("length")).first()[0] or 0) // GROUP_NUMBERS) for x in (rows, asked))
+    if not blocks:
+        rows = rows.limit(0)
     shards, blocks = max(LEAST_SHARDS, shards), max(1, blocks)
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
     every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks))

@@ -61,6 +61,24 @@ def test_neighbours_reach_the_recall(vectors):
     assert hits >= 0.9 * 600
 
 
+@pytest.mark.parametrize("size", [1, 8])
+def test_small_tables_are_ranked_whole(spark, size):
+    data = np.random.default_rng(4).normal(size=(size, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_vectors.nearest(frame, F.lit(True), 10).collect()}
+    apart = np.linalg.norm(data[:, None] - data[None], axis=2)
+    assert found == {(q, n): i for q in range(size) for n, i in enumerate(np.argsort(apart[q])) if n}
+
+
+def test_outliers_of_a_tight_group_get_whole_lists(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(640, 64))
+    data[10:] = data[10] + 0.02 * data[10:]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(frame, F.col("vec_id") < 20, 10).groupBy("query_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    assert {r.query_id: r.ranks for r in found.collect()} == {q: list(range(1, 11)) for q in range(20)}
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets({"a": 10, "b": 500, None: 490}, (5, 2, 1), 3)
     assert targets == {"a": 30.0, "b": pytest.approx(970 * 2 / 3), None: pytest.approx(970 / 3)}
