@@ -47,17 +47,17 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.int64) * 2 > len(hashed), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, keys: list[str], shingle: int = SHINGLE) -> DataFrame:
-    """`keys` and the fingerprint of the column `text`, as a long; a null text counts as empty."""
+def fingerprints(documents: DataFrame, keys: list[str], shingle: int = SHINGLE, name: str = "fingerprint") -> DataFrame:
+    """`keys` and the fingerprint of the column `text`, as a long `name`; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             texts = batch.column("text").cast(pa.large_binary())
             values = np.array([fingerprint(t.as_py() or b"", shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(values)], names=[*keys, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(values)], names=[*keys, name])
 
     kinds = ", ".join(f"`{k}` {documents.schema[k].dataType.simpleString()}" for k in keys)
-    return documents.select(*keys, "text").mapInArrow(run, ", ".join(filter(None, [kinds, "fingerprint long"])))
+    return documents.select(*dict.fromkeys([*keys, "text"])).mapInArrow(run, ", ".join(filter(None, [kinds, f"{name} long"])))
 
 
 @cache
@@ -174,12 +174,12 @@ def link_fingerprints(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
 
 
 def group_fingerprints(prints: DataFrame, key: str, most: int = MAX_BITS) -> DataFrame:
-    """For each distinct fingerprint of a table: component_id, the smallest key of its component."""
+    """For each distinct fingerprint of a table: component_id, the smallest key of its component, and _root, which names the component."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("least")), "distinct")
     roots = components(link_fingerprints(distinct, most)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint", "component_id")
+    return rooted.join(least, "root").select("fingerprint", "component_id", F.col("root").alias("_root"))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
@@ -196,15 +196,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = SH
 def keep_first(documents: DataFrame, key: str = "doc_id", shingle: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
     """The document with the smallest key of each near-duplicate group, all columns as they were.
 
-    Of rows that share this key one stays. Documents without a key come after all
-    others and stay only where their whole group has none, one row per group.
+    Each group keeps one row, also where several of its rows share this key.
+    Documents without a key come after all others in their group.
     """
     prints = stored(fingerprints(documents.select(key, "text"), [key], shingle), "fingerprints")
-    first = prints.join(group_fingerprints(prints, key, most), "fingerprint")
-    first = first.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows"))
-    first = stored(first, "first")
-    kept = documents.join(first, F.col(key).eqNullSafe(F.col("_key"))).drop("_key", "_rows")
-    return kept if first.filter("_rows > 1").isEmpty() else kept.dropDuplicates([key])
+    first = prints.join(group_fingerprints(prints, key, most), "fingerprint").filter(F.col(key).eqNullSafe(F.col("component_id")))
+    first = stored(first.groupBy("_root").agg(F.min(key).alias("_key"), F.min("fingerprint").alias("_first")).drop("_root"), "first")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    if prints.groupBy(key).agg(F.count("*").alias("_rows")).filter("_rows > 1").isEmpty():
+        return documents.join(first, same_key).drop("_key", "_first")
+    # Keys that repeat do not tell documents apart; their fingerprints do.
+    marked = fingerprints(documents, documents.columns, shingle, "_print")
+    kept = marked.join(first, same_key & (F.col("_print") == F.col("_first"))).dropDuplicates(["_first", key])
+    return kept.select(documents.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,14 @@ def test_near_duplicates_match_brute_force(documents, texts):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(set(components_of(prints, 4).values()))
 
 
+def test_every_group_keeps_one_document_whatever_its_keys(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (words_of(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (None, c), (2, d), (2, e), (3, e)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (1, c), (2, d), (2, e)])
+
+
 def test_crowded_anchors_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL", 40)
     rng = random.Random(5)
