@@ -18,7 +18,7 @@ _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 _IS_WORD_BYTE = np.ones(256, bool)
 _IS_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:

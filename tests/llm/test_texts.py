@@ -221,3 +221,16 @@ def test_empty_tables_stay_empty(spark, documents):
         sharding.shuffle_into_shards(none, ["doc_id"], 8),
     ]
     assert [r.count() for r in results] == [0] * 5
+
+
+def test_held_words_are_bounded_by_bytes():
+    """Texts without spaces are one word each; few of them may be held at a time."""
+    from hostgauge.llm import distinct
+
+    numbers, longest, cleared = distinct.Numbers(), 100_000, 0
+    for i in range(3000):
+        if numbers.full():
+            numbers, cleared = distinct.Numbers(), cleared + 1
+        numbers[f"{i:06d}" + "x" * (longest - 6)]
+        assert sum(map(len, numbers)) * 8 <= distinct.MOST_BYTES + longest * 8
+    assert cleared > 30
