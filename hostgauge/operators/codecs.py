@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostgauge.functions import iso_text, log_header, stored_text
+from hostgauge.functions import iso_text, log_header, parse_sample_time, stored_text
 from hostgauge.operators.samples import group_columns, metric_expr, normalize_groups
 from hostgauge.schema import (
     DEFAULT_TOPIC,
@@ -171,6 +171,22 @@ def render_log(counters: DataFrame, groups: Iterable[str | None] = tuple(METRIC_
     return counters.select("host", "ts", log_block(F.col("ts"), metrics).alias("block"))
 
 
+def decode_log(blocks: DataFrame) -> DataFrame:
+    """Log blocks (column ``block``) back to samples: the header's time as ISO text and the nine metrics.
+
+    A metric without a ``name = number`` line is NULL; a header alone gives a row
+    of NULLs. Text that does not begin with a header is no block and gives no row.
+    """
+    block = F.col("block")
+    header = F.regexp_extract(block, r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\]\s*(?:\n|$)", 1)
+
+    def metric(name: str) -> Column:
+        return F.regexp_extract(block, rf"(?m)^[ \t]*{name}[ \t]*=[ \t]*([^\s=]+)\s*?$", 1).try_cast("double").alias(name)
+
+    found = blocks.where(header != "")
+    return found.select(F.translate(header, " ", "T").alias("timestamp"), *[metric(m) for m in METRIC_COLUMNS])
+
+
 # ---------------------------------------------------------------- warehouse text
 
 
@@ -204,6 +220,11 @@ def decode_delimited(
     return lines.select(*out)
 
 
+def delimited_time(line: Column) -> Column:
+    """The sample time of a stored line, NULL when its first field is not a time."""
+    return parse_sample_time(F.split(line, FIELD_SEP, 2)[0])
+
+
 def format_summary(summary: DataFrame) -> DataFrame:
     """The summary in its stored form: times as text with a space, integer count, double mean."""
     return summary.select(

@@ -16,8 +16,8 @@ from hostgauge.operators.trailing import sample_points
 from hostgauge.schema import HOST_COUNTERS, METRIC_MESSAGES, RAW_METRICS
 from hostgauge.session import scratch_dir
 from hostgauge.sources.files import read_lines
-from hostgauge.sources.tables import read_raw_metrics, table_path
-from hostgauge.streaming import ingest, publish
+from hostgauge.sources.tables import read_producer_configs, read_raw_metrics, table_path
+from hostgauge.streaming import configured, ingest, publish, silence
 from hostgauge.streaming.sinks import run_to_end
 from hostgauge.streaming.sources import stream_files
 from hostgauge.streaming.trailing import (
@@ -42,18 +42,39 @@ def _counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic's samples in a sample table folder, rejects aside; returns the table."""
+    """Land the topic's samples in a table, rejects aside; returns the samples."""
     root = scratch_dir(spark, "ingest")
-    run_to_end(*ingest.start_ingest(_message_stream(spark, data_dir), f"{root}/raw_metrics", f"{root}/rejects", f"{root}/_checkpoints"))
-    return read_raw_metrics(spark, f"{root}/raw_metrics").select(RAW_METRICS.names)
+    run_to_end(ingest.start_ingest(_message_stream(spark, data_dir), f"{root}/landed", f"{root}/_checkpoint"))
+    return ingest.landed_samples(spark, f"{root}/landed").select(RAW_METRICS.names)
 
 
 def stream_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic's samples as delimited warehouse text; returns the lines read back."""
+    """Land the topic's samples as delimited warehouse text, rejects aside; returns the lines read back."""
     root = scratch_dir(spark, "ingest_text")
-    run_to_end(*ingest.start_ingest_text(_message_stream(spark, data_dir), f"{root}/raw_metrics", f"{root}/rejects", f"{root}/_checkpoints"))
-    columns = [f.name for f in RAW_METRICS.fields]
-    return decode_delimited(read_lines(spark, f"{root}/raw_metrics"), columns, ("timestamp", "host"))
+    run_to_end(ingest.start_ingest_text(_message_stream(spark, data_dir), f"{root}/landed", f"{root}/_checkpoint"))
+    return decode_delimited(ingest.landed_lines(spark, f"{root}/landed"), RAW_METRICS.names, ("timestamp", "host"))
+
+
+def stream_message_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each sample of the topic once, however often it is delivered; returns the table."""
+    root = scratch_dir(spark, "ingest_once")
+    run_to_end(ingest.start_ingest_once(_message_stream(spark, data_dir), f"{root}/raw_metrics", f"{root}/_checkpoint"))
+    return read_raw_metrics(spark, f"{root}/raw_metrics").select(RAW_METRICS.names)
+
+
+def stream_publish_configured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log and publish every reading by its host's settings; returns what was logged, with output and topic."""
+    root = scratch_dir(spark, "publish_configured")
+    configs = read_producer_configs(spark, table_path(data_dir, "producer_configs"))
+    run_to_end(configured.start_configured(_counter_stream(spark, data_dir), configs, root))
+    return configured.published_readings(spark, root)
+
+
+def stream_host_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the topic for hosts that fall silent or return; returns the events that stand."""
+    root = scratch_dir(spark, "host_silence")
+    run_to_end(silence.start_silence_watch(_message_stream(spark, data_dir), root))
+    return silence.standing_events(spark, root)
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:

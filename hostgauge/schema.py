@@ -35,6 +35,13 @@ RAW_METRICS_TEXT = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS]
 )
 
+# Typed samples of the warehouse's text files, in a table stored by day.
+SAMPLE_DATE = "sample_date"
+DAILY_SAMPLES = T.StructType(
+    [T.StructField(SAMPLE_DATE, T.DateType()), T.StructField("sample_time", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS]
+)
+
 # Raw readings before conversion: byte counters and the CPU percentage.
 BYTE_COLUMNS: tuple[str, ...] = (
     "ram_total_bytes",

@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall times are read and written in UTC, and
 # adaptive execution re-plans shuffles (coalescing, skew splitting) at run time.
+# Streaming state that grows with the stream lies on disk, not in executor memory.
 SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -43,6 +43,17 @@ def log_append(blocks: DataFrame, folder: str, column: str = "block") -> None:
     append_lines(blocks, folder, column)
 
 
+def read_log_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of all log files in ``folder`` as ``block``, headers included.
+
+    A block ends where a line begins with ``[``. Spark's text reader cuts files
+    there itself, so blocks may lie across the splits of a large file, and
+    producers write no other lines that begin so.
+    """
+    parts = spark.read.option("lineSep", "\n[").text(folder)
+    return parts.select(F.concat(F.when(F.startswith("value", F.lit("[")), "").otherwise("["), F.col("value")).alias("block"))
+
+
 def console_preview(df: DataFrame, n: int = 20) -> DataFrame:
     """Print ``n`` rows untruncated and return exactly the rows printed.
 

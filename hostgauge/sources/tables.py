@@ -6,6 +6,7 @@ a lazy DataFrame: column pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing is stored yet."""
+    try:
+        return read_parquet(spark, path, schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_raw_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Landed samples: text time, nine metrics, host, and the day if the table is stored by day."""
     return read_parquet(spark, path, S.RAW_METRICS)

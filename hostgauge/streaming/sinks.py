@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,7 +22,7 @@ def start_file_sink(
     fmt: str = "parquet",
     interval: str | None = None,
     name: str | None = None,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to files; the sink's log plus the checkpoint make a
     restart lose and repeat nothing."""
@@ -28,7 +30,7 @@ def start_file_sink(
     if fmt == "text":
         writer = writer.option("lineSep", "\n")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, interval).start(folder)

@@ -47,7 +47,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run has written and no later batch reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
@@ -78,11 +78,14 @@ class CommittedBatches:
         mark = spark.createDataFrame([(attempt,)], "attempt string")
         mark.coalesce(1).write.mode("append").parquet(f"{self.root}/commits/batch_id={batch_id}")
 
+    def committed(self, rows: DataFrame) -> DataFrame:
+        """Of rows with ``batch_id`` and ``attempt``, those whose attempt was committed."""
+        commits = rows.sparkSession.read.parquet(f"{self.root}/commits")
+        return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
     def results(self, spark: SparkSession) -> DataFrame:
         """All committed result rows, with their ``batch_id``."""
-        results = spark.read.parquet(f"{self.root}/results")
-        commits = spark.read.parquet(f"{self.root}/commits")
-        return results.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return self.committed(spark.read.parquet(f"{self.root}/results"))
 
 
 class TrailingRatioUpdater:
@@ -143,9 +146,9 @@ class TrailingRatioUpdater:
         self._summaries(state, arrived).write.parquet(self.batches.path("results", batch_id, attempt))
         self.batches.commit(spark, batch_id, attempt)
         self.states[batch_id] = state_path
-        _remove(spark, arrived_path)
+        remove_folder(spark, arrived_path)
         if old := self.states.pop(batch_id - 1, None):
-            _remove(spark, old)
+            remove_folder(spark, old)
 
     def _summaries(self, state: DataFrame, arrived: DataFrame) -> DataFrame:
         """The current summary, or that of every key that received rows, with or without a time."""
