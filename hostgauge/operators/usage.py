@@ -10,31 +10,32 @@ from hostgauge.functions import parse_sample_time
 COUNTERS = {"received_mb": "net_in_total_mb", "sent_mb": "net_out_total_mb"}
 
 
-def _rise(value: Column | str, before: Column | str) -> Column:
-    """Growth of a counter since its value before; after a reboot all it shows is new."""
-    value, before = (F.col(c) if isinstance(c, str) else c for c in (value, before))
+def _rise(value: Column, before: Column) -> Column:
+    """Growth of a counter since its value before, if it had one; after a reboot all it shows is new."""
     return F.when(before.isNull(), 0.0).when(value >= before, value - before).otherwise(value)
 
 
 def counter_rises(timed: DataFrame) -> DataFrame:
     """Traffic per host, hour and counter from rows with host and time ``t``.
 
-    Rises are taken within each minute of a host, and again between the last and
-    first values of minutes that follow each other. What one task holds of a busy
-    host is thus bounded by a minute's rows, or by the minutes it reported in.
+    Rises are taken within each minute of a host, then between the last and first
+    values of the minutes of an hour, then between hours. What one task holds of a
+    busy host is thus bounded by a minute's rows, an hour's minutes or its hours.
     """
     values = F.explode(F.array(*[F.struct(F.lit(n).alias("counter"), F.col(c).alias("v")) for n, c in COUNTERS.items()]))
-    each = timed.select("host", "t", F.date_trunc("minute", "t").alias("minute"), values.alias("x"))
-    each = each.select("host", "minute", "t", "x.*").where("v IS NOT NULL")
-    minute = ["host", "counter", "minute"]
-    before = F.lag("v").over(Window.partitionBy(*minute).orderBy("t", "v"))
-    place = F.struct("t", "v")
-    minutes = each.withColumn("rise", _rise("v", before)).groupBy(*minute).agg(
-        F.sum("rise").alias("inside"), F.min(place)["v"].alias("first"), F.max(place)["v"].alias("last")
-    )
-    before = F.lag("last").over(Window.partitionBy("host", "counter").orderBy("minute"))
-    joined = minutes.withColumn("rise", F.col("inside") + _rise("first", before))
-    return joined.groupBy("host", F.date_trunc("hour", "minute").alias("hour_start"), "counter").agg(F.sum("rise").alias("mb"))
+    each = timed.select("host", F.col("t").alias("at"), values.alias("x")).select("host", "at", "x.counter", F.col("x.v").alias("first"))
+    parts = each.where("first IS NOT NULL").withColumns({"last": F.col("first"), "mb": F.lit(0.0)})
+    for period in ("minute", "hour"):
+        within = ["host", "counter", F.date_trunc(period, "at").alias("period")]
+        parts = parts.select(*within, "at", "first", "last", "mb")
+        before = F.lag("last").over(Window.partitionBy("host", "counter", "period").orderBy("at", "first"))
+        place = F.struct("at", "first", "last")
+        parts = parts.withColumn("mb", F.col("mb") + _rise(F.col("first"), before)).groupBy("host", "counter", "period").agg(
+            F.sum("mb").alias("mb"), F.min(place)["first"].alias("first"), F.max(place)["last"].alias("last")
+        )
+        parts = parts.withColumnRenamed("period", "at")
+    before = F.lag("last").over(Window.partitionBy("host", "counter").orderBy("at"))
+    return parts.select("host", F.col("at").alias("hour_start"), "counter", (F.col("mb") + _rise(F.col("first"), before)).alias("mb"))
 
 
 def hourly_usage(samples: DataFrame) -> DataFrame:

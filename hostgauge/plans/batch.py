@@ -315,10 +315,9 @@ def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the sample table in the catalog as ``default.raw_metrics`` and read it by name."""
-    name = catalog.register_table(
-        spark, "default.raw_metrics", table_path(data_dir, "raw_metrics"), schema=_raw(spark, data_dir).schema, move=True
-    )
+    """Register the sample table as ``raw_metrics`` in a new database of the catalog and read it by name."""
+    name = f"{catalog.fresh_database(spark)}.raw_metrics"
+    catalog.register_table(spark, name, table_path(data_dir, "raw_metrics"), schema=_raw(spark, data_dir).schema)
     return catalog.catalog_scan(spark, name)
 
 

@@ -102,7 +102,7 @@ class TrailingRatioUpdater:
         self.batches = CommittedBatches(root)
         self.keys = tuple(keys)
         self.length = length
-        self.states: dict[int, str] = {}
+        self.states: dict[int | dt.date, str] = {}
 
     def _previous_state(self, spark: SparkSession, batch_id: int, like: DataFrame) -> DataFrame:
         empty = like.where(F.lit(False))
@@ -201,37 +201,50 @@ class TrailingHistoryUpdater(TrailingRatioUpdater):
     """``foreachBatch`` function emitting, for every newly arrived sample time,
     the summary with that time as the newest.
 
-    Sums per time are only ever added, stored by day, and a batch reads the days
-    its windows touch. A sample may arrive at any time later and still gets the
-    summary of its full window.
+    Sums per time are stored by day. A batch lists, reads and writes anew only the
+    days its windows touch, so its work does not grow with the batches before it.
+    Of each day the newest committed version counts. A sample may arrive at any
+    time later and still gets the summary of its full window.
     """
 
+    def _day(self, day: dt.date) -> str:
+        return f"{self.batches.root}/sums/day={day}"
+
     def _stored_sums(self, spark: SparkSession, days: list[dt.date], like: DataFrame) -> DataFrame:
         """Committed sums of the given days."""
-        sums = _read(spark, f"{self.batches.root}/sums")
-        commits = _read(spark, f"{self.batches.root}/commits")
-        if sums is None or commits is None or "day" not in sums.columns:
-            return like.where(F.lit(False))
-        kept = sums.where(F.col("day").cast("date").isin(days)).join(commits, ["batch_id", "attempt"], "left_semi")
-        return kept.select(*like.columns)
+        held = like.where(F.lit(False))
+        for day in days:
+            versions = _read(spark, self._day(day))
+            if versions is None:
+                continue
+            found = versions.groupBy("batch_id", "attempt").count().orderBy(F.desc("batch_id")).collect()
+            newest = next((v for v in found if self.batches.attempt_of(spark, v.batch_id) == v.attempt), None)
+            if newest:
+                path = f"{self._day(day)}/batch_id={newest.batch_id}/attempt={newest.attempt}"
+                held = held.unionByName(spark.read.schema(like.schema).parquet(path))
+        return held
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.batches.attempt_of(spark, batch_id) is not None:
             return
         attempt = new_attempt()
-        path = self.batches.path("sums", batch_id, attempt)
+        path = self.batches.path("arrived", batch_id, attempt)
         sums = per_time(self.to_points(batch), self.keys).where(F.col("t").isNotNull())
-        sums.withColumn("day", F.to_date("t")).write.partitionBy("day").parquet(path)
+        sums.write.parquet(path)
         new = spark.read.schema(sums.schema).parquet(path)
         touched = F.explode(F.sequence(F.to_date(F.col("t") - F.lit(self.length)), F.to_date("t")))
-        days = [r.day for r in new.select(touched.alias("day")).distinct().collect()]
+        days = sorted(r.day for r in new.select(touched.alias("day")).distinct().collect())
+        changed = [r.day for r in new.select(F.to_date("t").alias("day")).distinct().collect()]
         merged = (
             self._stored_sums(spark, days, new)
             .unionByName(new)
             .groupBy(*self.keys, "t")
             .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("c").alias("c"))
         )
+        version = {"day": F.to_date("t"), "batch_id": F.lit(batch_id), "attempt": F.lit(attempt)}
+        by_day = merged.withColumns(version).where(F.col("day").isin(changed))
+        by_day.write.mode("append").partitionBy(*version).parquet(f"{self.batches.root}/sums")
         history = history_from_sums(merged, self.keys, self.length)
         arrived = new.select(*self.keys, F.col("t").alias("window_end_ts")).distinct()
         cond = history["window_end_ts"] == arrived["window_end_ts"]
@@ -239,3 +252,8 @@ class TrailingHistoryUpdater(TrailingRatioUpdater):
             cond = cond & history[k].eqNullSafe(arrived[k])
         history.join(arrived, cond, "left_semi").write.parquet(self.batches.path("results", batch_id, attempt))
         self.batches.commit(spark, batch_id, attempt)
+        remove_folder(spark, path)
+        for day in changed:
+            if old := self.states.pop(day, None):
+                remove_folder(spark, old)
+            self.states[day] = f"{self._day(day)}/batch_id={batch_id}"

@@ -45,12 +45,6 @@ def test_traffic_of_a_busy_host_is_whole(spark):
     assert sum(r.samples for r in found) == 4500 and {r.sent_mb for r in found} == {None}
 
 
-def test_one_hosts_windows_hold_no_more_than_a_minute(spark):
-    plan = hourly_usage(samples(spark, [("a", START, 1)]))._jdf.queryExecution().executedPlan().toString()
-    sorted_by_time = [line for line in plan.split("\n") if "Window [lag(v" in line]
-    assert sorted_by_time and all("minute" in line.split("], [")[1] for line in sorted_by_time)
-
-
 def test_loading_lines_again_adds_nothing(spark, data_root, scratch):
     lines = read_warehouse_lines(spark, f"{data_root}/odd/raw_metrics_text.parquet")
     table, rejects = f"{scratch}/daily", f"{scratch}/rejects"

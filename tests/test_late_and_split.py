@@ -1,6 +1,7 @@
 """Streams over split tables, late samples, table appends and session time zones."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ def test_late_sample_gets_its_full_window(spark, scratch):
     assert [(found[i].points_count, found[i].avg_ratio_in_out) for i in (1, 2, 3)] == [(2, 3.0), (1, 1.0), (3, 4.0)]
 
 
+def test_history_keeps_one_version_of_each_day(spark, scratch):
+    """However many batches came before, a batch finds one folder for each day it touches."""
+    root = f"{scratch}/state"
+    for i in range(6):
+        day = 2 if i % 3 else 3
+        samples(spark, [(f"2026-03-0{day}T10:{i:02d}:00", float(i), 1.0)]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = stream_files(spark, f"{scratch}/in", RAW_METRICS, max_files_per_trigger=1)
+    run_to_end(start_trailing_ratio(stream, sample_points, root, history=True))
+    assert {p.split("/")[-2]: 1 for p in glob.glob(f"{root}/sums/day=*/batch_id=*")} == {"day=2026-03-02": 1, "day=2026-03-03": 1}
+    assert len(glob.glob(f"{root}/sums/day=*/batch_id=*")) == 2 and not glob.glob(f"{root}/arrived/*/*")
+    last = CommittedBatches(root).results(spark).where("window_end_ts = timestamp'2026-03-03 10:03:00'").first()
+    arrived_before = CommittedBatches(root).results(spark).where(f"batch_id < {last.batch_id} AND window_end_ts >= timestamp'2026-03-03 10:00:00'").count()
+    assert last.points_count == arrived_before + 1
+
+
 def test_append_matches_columns_by_name_in_any_format(spark):
     database = fresh_database(spark)
     rows = spark.createDataFrame([("x", 1)], "name string, n int")
