@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hostgauge.operators.codecs import decode_records
 from hostgauge.operators.presence import SILENCE, presence, silences
+from hostgauge.session import remove_folder
 from hostgauge.streaming.sinks import with_trigger
-from hostgauge.streaming.trailing import CommittedBatches, new_attempt, remove_folder
+from hostgauge.streaming.trailing import CommittedBatches, new_attempt
 
 EVENT = ("host", "last_seen", "event", "event_time")
 STATE = "host string, stretch bigint, first timestamp, last timestamp"

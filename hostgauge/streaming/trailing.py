@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hostgauge.operators.history import history_from_sums, per_time
 from hostgauge.operators.trailing import DEFAULT_LENGTH, join_anchors, key_anchors
 from hostgauge.schema import SUMMARY_COLUMNS
+from hostgauge.session import remove_folder
 from hostgauge.streaming.sinks import with_trigger
 
 PointsFn = Callable[[DataFrame], DataFrame]
@@ -47,12 +48,6 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run has written and no later batch reads."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def new_attempt() -> str:
     """A fresh attempt name; the letter in front keeps it text as a partition value."""
     return f"a{uuid.uuid4().hex}"
