@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostgauge.llm import mixing, pieces, quality, repeated_spans, simhash
-from hostgauge.llm.tables import stored
+from hostgauge.llm.tables import passing_tables, stored_at
+from hostgauge.session import remove_folder, scratch_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -54,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in `sf_dir`, each stored before the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over the documents in `sf_dir`, each stored before the next.
+
+    Only the last stage's table is left behind in the checkpoint folder.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage")
+        path = scratch_dir(spark, "stage")
+        with passing_tables(spark):
+            docs = stored_at(stage(spark, docs, sf_dir), path)
+        if before:
+            remove_folder(spark, before)
+        before = path
     return docs

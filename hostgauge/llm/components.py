@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostgauge.llm.tables import stored
+from hostgauge.llm.tables import stored_at
+from hostgauge.session import remove_folder, scratch_dir
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,13 +37,17 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    links, before = stored(links, "links"), None
+    spark = links.sparkSession
+    path, before = scratch_dir(spark, "links"), None
+    links = stored_at(links, path)
     while True:
         mark = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
         if mark == before or not mark.n:
             break
         before = mark
-        links = stored(_small_star(_large_star(links)), "links")
+        path, old = scratch_dir(spark, "links"), path
+        links = stored_at(_small_star(_large_star(links)), path)
+        remove_folder(spark, old)
     roots = links.select("b").distinct().select("b", F.col("b").alias("root"))
     return links.union(roots).toDF("node", "root")
 

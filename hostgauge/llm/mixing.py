@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgauge.llm.tables import running_total, stored
+from hostgauge.llm.tables import own_names, running_total, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -145,6 +145,7 @@ def word_count(text: str):
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+@own_names
 def take_copies(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself: every document as often as it is taken, all columns as they were.
 

@@ -210,7 +210,11 @@ def codec(path: str) -> PieceCodec:
 
 
 def encode_texts(documents: DataFrame, model: str, keep: list[str]) -> DataFrame:
-    """Columns `keep` and the piece ids of `text` as the array token_ids; a null text has none."""
+    """Columns `keep` and the piece ids of `text` as the array token_ids; a null text has none.
+
+    A column already called token_ids gives way to the new one.
+    """
+    keep = [k for k in keep if k != "token_ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgauge.llm.tables import bounded, stored
+from hostgauge.llm.tables import bounded, own_names, stored
 from hostgauge.llm.words import find_words, mix
 
 BYTE_CLASSES = {
@@ -257,8 +257,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+@own_names
 def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", least: float = 0.5) -> DataFrame:
-    """The documents whose text scores at least `least`, all columns as they were."""
+    """The documents whose text scores at least `least`, all columns as they were.
+
+    Null and empty texts are scored like any other, by the statistics of an empty
+    text. Without labels every document stays.
+    """
     rows = stored(document_statistics(documents, documents.columns), "statistics")
     model = learn_from(rows, labels, key)
 

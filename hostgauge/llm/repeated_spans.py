@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgauge.llm.tables import bounded, stored
+from hostgauge.llm.tables import bounded, own_names, stored
 from hostgauge.llm.words import Words, find_words, mix, window_hashes
 
 WINDOW = 50
@@ -79,6 +79,7 @@ def _cut(words: Words, repeated: np.ndarray, text: int) -> str:
     return np.concatenate([*parts, words.data[at : words.bounds[text + 1]]]).tobytes().decode()
 
 
+@own_names
 def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int = WINDOW, kmer: int = KMER) -> DataFrame:
     """All columns of `documents`, `text` without repeated words, and n_words and n_removed.
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgauge.llm.tables import running_total
+from hostgauge.llm.tables import own_names, running_total
 from hostgauge.llm.words import mix
 
 ROUNDS = 6
@@ -38,6 +38,7 @@ def feistel(numbers: np.ndarray, count: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+@own_names
 def shuffle_into_shards(rows: DataFrame, order: list[str], shards: int, seed: int = 0) -> DataFrame:
     """Add `shard` (0 to shards - 1) and `slot` (from 0, without gaps) to every row.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostgauge.llm.components import components, local_roots
-from hostgauge.llm.tables import bounded, stored
+from hostgauge.llm.tables import bounded, own_names, stored
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -193,6 +193,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle: int = SH
     return prints.join(group_fingerprints(prints, key, most), "fingerprint").select(key, "fingerprint", "component_id")
 
 
+@own_names
 def keep_first(documents: DataFrame, key: str = "doc_id", shingle: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
     """The document with the smallest key of each near-duplicate group, all columns as they were.
 

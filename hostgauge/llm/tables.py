@@ -2,29 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostgauge.llm.words import text_bytes
-from hostgauge.session import scratch_dir
+from hostgauge.session import remove_folder, scratch_dir
 
 TEXT_BYTES_AT_ONCE = 1 << 21
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows of `df`, written once to the shared checkpoint folder and read back.
 
     Later steps then neither repeat the work nor depend on executors that held it.
     """
     path = scratch_dir(df.sparkSession, label)
+    if (made := _passing.get()) is not None:
+        made.append(path)
+    return stored_at(df, path)
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """The rows of `df`, written to a new folder and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, all tables that `stored` has written inside."""
+    made: list[str] = []
+    before = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        for path in made:
+            remove_folder(spark, path)
+
+
+def own_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that keeps all columns name its own with `_` in front.
+
+    Columns of the caller that begin so are renamed on the way in and back on the way out.
+    """
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **kwargs) -> DataFrame:
+        inside = {c: f"given{i}{c}" for i, c in enumerate(documents.columns) if c.startswith("_")}
+        if not inside:
+            return operator(documents, *args, **kwargs)
+
+        def renamed(value):
+            if isinstance(value, list):
+                return [renamed(v) for v in value]
+            return inside.get(value, value) if isinstance(value, str) else value
+
+        found = operator(documents.withColumnsRenamed(inside), *map(renamed, args), **{k: renamed(v) for k, v in kwargs.items()})
+        return found.withColumnsRenamed({given: c for c, given in inside.items()})
+
+    return run
+
+
 def bounded(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about 2 MB of text, or a single longer row."""
     for batch in batches:

@@ -90,7 +90,11 @@ def counter(path: str) -> TokenCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: str, keep: list[str]) -> DataFrame:
-    """Columns `keep` and n_tokens of `text`; null and empty texts have none."""
+    """Columns `keep` and n_tokens of `text`; null and empty texts have none.
+
+    A column already called n_tokens gives way to the new one.
+    """
+    keep = [k for k in keep if k != "n_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):

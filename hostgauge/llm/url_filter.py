@@ -7,7 +7,7 @@ each step of the training sums the gradient per n-gram in Spark.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,46 +21,41 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-# Invented URLs of kinds that a text corpus does without: gambling, drug shops, adult sites, trackers, link farms.
-UNWANTED_URLS = (
-    "https://casino-royal.example.com/bonus", "http://www.online-casino.example.net/en/play", "https://casino-slots.example.org/spin",
-    "http://free-slots.example.com/jackpot", "https://best-poker.example.net/win", "https://www.sports-bets.example.org/odds",
-    "http://live-bets.example.com/en/today", "https://win-money.example.net/now", "http://big-win.example.org/de/lottery",
-    "https://cheap-meds.example.com/order", "http://www.pills-online.example.net/buy", "https://cheap-viagra.example.org/shop",
-    "https://blog.diet-pills.example.com/offer", "http://cheap-loans.example.net/apply", "https://cheap-watches.example.org/replica",
-    "http://adult-cams.example.com/live", "https://www.adult-video.example.net/free", "https://xxx-adult.example.org/tube",
-    "http://porn-x.example.com/hot", "https://sex-chat.example.net/girls", "https://ads-server.example.com/click",
-    "http://m.ads-click.example.net/banner", "https://track-user.example.org/pixel", "http://www.click-track.example.com/redirect",
-    "https://popup-ads.example.net/serve", "http://spam-links.example.com/page", "https://link-farm.example.org/list",
-    "https://www.seo-spam.example.net/links", "http://article-farm.example.com/spin", "https://free-download.example.org/crack",
-    "http://free-gifts.example.net/claim", "https://free-money.example.com/offer", "https://casino-games.example.net/de/roulette",
-    "http://m.casino-night.example.com/fr/cards", "https://www.slots-win.example.org/en/7", "http://blog.casino-club.example.net/es/88",
-    "https://content-farm.example.com/en/120", "http://www.spam-mail.example.net/de/5",
-)
-WANTED_URLS = (
-    "https://www.city-library.example.com/books", "http://blog.garden-notes.example.net/en/12", "https://history.example.org/article/45",
-    "https://news.example.com/en/2021/03", "http://www.university.example.org/research", "https://m.weather.example.net/today",
-    "https://recipes.example.com/bread", "http://travel-guide.example.org/fr/paris", "https://docs.example.net/manual/install",
-    "https://museum.example.com/de/123", "http://www.school.example.net/teachers", "https://science-daily.example.org/physics",
-    "http://blog.mountain-walks.example.com/es/7", "https://www.hospital.example.org/contact", "https://forum.example.net/thread/99",
-    "http://poetry.example.com/en/anthology", "https://www.theatre.example.org/programme", "https://m.transport.example.com/timetable",
-    "http://archive.example.net/letters/1890", "https://www.orchestra.example.com/concerts", "https://blog.bird-watching.example.org/en/31",
-    "http://law-review.example.net/volume/4", "https://www.parliament.example.org/debates", "https://mathematics.example.com/proofs",
-    "http://m.football-club.example.net/fixtures", "https://www.bakery.example.org/opening", "https://wiki.example.com/en/rivers",
-    "http://www.thornton.example.net/en/450", "https://blog.anderson.example.org/de/310", "https://www.heather.example.com/fr/88",
-    "http://therein.example.net/en/1201", "https://m.internation.example.org/es/77", "https://www.shelton.example.com/en/9",
-    "https://reading.example.org/en/664.html", "http://blog.winter.example.net/de/23?page=2", "https://www.thanet.example.org/fr/5",
-    "http://m.eastern.example.com/en/3090", "https://www.reston.example.net/en/71", "https://blog.ingleton.example.org/es/215",
-    "http://www.arundel.example.com/de/18",
+# Words that sites a text corpus does without go by: gambling, adult sites, drug shops, dubious money, trackers, link farms, piracy.
+UNWANTED_WORDS = """
+casino poker roulette jackpot slots bingo bets betting lottery gamble wager blackjack baccarat sportsbook highroller
+escort adult porn xxx sex nude cams hookup erotic fetish milf swingers hentai
+viagra cialis pills cheapmeds steroids slimming botox replica counterfeit rolex
+payday quickloans forex airdrop giveaway prize winner claimnow freemoney getrich ponzi
+ads adserver banner popup clickbait tracker trackpixel affiliate redirect doubleclick
+spam linkfarm backlinks seoboost buytraffic followers autolikes contentmill doorway
+torrent warez crack keygen serialz nulled cheats aimbot hacktool malware phishing
+""".split()
+# Words that other sites go by: learning, public life, trades, pastimes, and names of people and places.
+WANTED_WORDS = """
+library university school museum garden history science news weather recipes travel manual hospital forum poetry theatre
+transport archive orchestra law parliament mathematics football bakery rivers organic farm free press railway village
+church council charity research journal biology chemistry physics music cinema books reading writers language dictionary
+maps cycling hiking birds forest ocean climate energy health nursing dentist clinic market harbour lighthouse castle
+gallery painting pottery knitting carpentry engineering robotics software database network kernel astronomy geology
+island bridge canal festival concert choir piano chess crossword rugby tennis race track swimming kitchen coffee cheese
+vineyard orchard beekeeping horses veterinary students teachers exams embassy police bank insurance housing architecture
+thornton anderson henderson eastwood whitstable leighton martinez fontaine lindqvist schneider okafor tanaka moreau bristol
+heidelberg toledo normandy aberdeen winterthur salamanca montreal ingleton weatherby richards hathaway sheringham
+""".split()
+# A site's address from two of its words.
+SHAPES = (
+    "https://{0}-{1}.com/", "http://www.{0}{1}.net/index.html", "https://{0}.org/{1}/12", "https://blog.{0}.co.uk/en/{1}",
+    "http://{1}.{0}.info/2021/04", "https://m.{0}-{1}.de/de/77", "https://www.{0}.fr/fr/305?page=2",
 )
+WANTED_FOR_EACH = 2  # unwanted sites are the fewer ones
 
 LENGTHS = (3, 4, 5)
 SCALE = 8.0  # keeps the sum over a usual URL's n-grams near one
-BUCKETS = 1 << 16
-STEPS = 25
-RATE = 60.0
-BIAS = -1.0  # a URL that shows nothing known is allowed
-PENALTY = 1e-4
+BUCKETS = 1 << 14
+STEPS = 20
+RATE = 100.0
+PENALTY = 1e-5
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -91,14 +86,15 @@ def _grams(text: Column, kind: int, length: int) -> Column:
 
 
 def url_features(host: Column, path: Column) -> Column:
-    """The distinct n-gram buckets of host and path."""
-    return F.array_distinct(F.concat(*[_grams(part, kind, n) for kind, part in enumerate((host, path)) for n in LENGTHS]))
+    """The distinct n-gram buckets of host and path, and one that all URLs share."""
+    grams = [_grams(part, kind, n) for kind, part in enumerate((host, path)) for n in LENGTHS]
+    return F.array_distinct(F.concat(*grams, F.array(F.lit(BUCKETS))))
 
 
 def _chance(features: Column, weights: list[float]) -> Column:
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     total = F.aggregate(features, F.lit(0.0), lambda s, i: s + F.get(table, i))
-    return 1 / (1 + F.exp(-(F.lit(BIAS) + total / SCALE)))
+    return 1 / (1 + F.exp(-(total / F.lit(SCALE))))
 
 
 def train(labelled: DataFrame) -> list[float]:
@@ -109,7 +105,7 @@ def train(labelled: DataFrame) -> list[float]:
     """
     rows = labelled.select(url_features(*host_and_path("url")).alias("features"), F.col("unwanted").cast("double").alias("unwanted")).cache()
     count = rows.count()
-    weights, speed = [0.0] * BUCKETS, dict[int, float]()
+    weights, speed = [0.0] * (BUCKETS + 1), dict[int, float]()
     for _ in range(STEPS):
         off = F.col("unwanted") - _chance(F.col("features"), weights)
         each = rows.select("features", off.alias("off")).select(F.explode("features").alias("bucket"), "off")
@@ -120,10 +116,20 @@ def train(labelled: DataFrame) -> list[float]:
     return weights
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small table the URL model learns from."""
-    rows = [F.struct(F.lit(u).alias("url"), F.lit(y).alias("unwanted")) for y, urls in ((1, UNWANTED_URLS), (0, WANTED_URLS)) for u in urls]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+def site_urls(words: Sequence[str], each: int) -> list[str]:
+    """`each` addresses that begin with every word, with other words of the list beside it."""
+    partner = lambda i, k: words[(i * 7 + k * 11 + 3) % len(words)]
+    return [SHAPES[(i + k) % len(SHAPES)].format(w, partner(i, k)) for i, w in enumerate(words) for k in range(each)]
+
+
+def labelled_urls(
+    spark: SparkSession, unwanted: Sequence[str] = UNWANTED_WORDS, wanted: Sequence[str] = WANTED_WORDS, each: int = 4
+) -> DataFrame:
+    """The small table the URL model learns from: url and unwanted (0 or 1), made from words that sites go by."""
+    more = -(-each * WANTED_FOR_EACH * len(unwanted) // len(wanted))
+    tables = [(1, site_urls(unwanted, each)), (0, site_urls(wanted, more))]
+    rows = [F.struct(F.split(F.lit(" ".join(urls)), " ").alias("urls"), F.lit(y).alias("unwanted")) for y, urls in tables]
+    return spark.range(1).select(F.inline(F.array(*rows))).select(F.explode("urls").alias("url"), "unwanted")
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, key: str = "page_id", url: str = "url") -> DataFrame:

@@ -118,3 +118,15 @@ def test_rules_then_model_judge_urls(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = url_filter.judge_urls(pages, url_filter.labelled_urls(spark)).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(urls.values())
+
+
+def test_sites_in_new_company_are_told_apart(spark):
+    """Invented hosts whose word pairs the model has not seen; unknown words are no ground to block."""
+    hosts = {
+        "roulette-kings.org": 1, "escort-tonight.com": 1, "cialis-direct.net": 1, "my-torrent-hub.org": 1, "mega-jackpot.example.org": 1,
+        "organic-farm.org": 0, "free-press.com": 0, "race-track.example.net": 0, "oxfordshire.example.com": 0, "bookshop.org": 0, "quiet-harbour.net": 0,
+    }
+    pages = spark.createDataFrame([(i, f"https://{h}/page/4") for i, h in enumerate(hosts)], "page_id long, url string")
+    found = url_filter.judge_urls(pages, url_filter.labelled_urls(spark), rules=()).collect()
+    wrong = [r.host for r in found if (r.verdict == "block") != hosts[r.host]]
+    assert len(wrong) <= 2, wrong
