@@ -6,6 +6,10 @@ codewords of the binary Golay code, whose covering radius is three, so every
 block value has one codeword within three bits (its home). A fingerprint is
 copied to all anchors within 3 + 1 bits; two blocks one bit apart therefore
 meet at the home of either, where whole fingerprints are compared.
+
+Where an anchor gets crowded, its fingerprints are dealt once more, by another
+block. Of the two blocks left, the closer one differs in two bits at most, and a
+value halfway lies within one bit of both: its home is within 3 + 1 bits of each.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODE_BITS = 23
 CODE_POLYNOMIAL = 0b101011100011  # generates the (23, 12) Golay code
 COVERING_RADIUS = 3
-CELL = 4096
+CROWD = 1 << 16  # from here on, comparing all at an anchor costs more than dealing them again
+CELL = 1 << 14
 PAIRS_AT_ONCE = 1 << 21
 
 
@@ -98,15 +103,33 @@ def anchors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, values[row] ^ shifts[place], home
 
 
+def _block_anchors(prints: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of one block of each fingerprint: row numbers, names of anchor and block, whether it is the row's home."""
+    low, width = BLOCKS[block]
+    value = (prints.view(np.uint64) >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
+    row, anchor, home = anchors(value)
+    return row, anchor * len(BLOCKS) + block, home
+
+
 def _to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch.column("fingerprint").to_numpy()
-        for block, (low, width) in enumerate(BLOCKS):
-            value = (prints.view(np.uint64) >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
-            row, anchor, home = anchors(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor * len(BLOCKS) + block), pa.array(prints[row]), pa.array(home)], names=["anchor", "fingerprint", "home"]
-            )
+        for block in range(len(BLOCKS)):
+            row, anchor, home = _block_anchors(prints, block)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(prints[row]), pa.array(home)], names=["anchor", "fingerprint", "home"])
+
+
+def _to_second_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the fingerprints at an anchor to pairs of it and an anchor of another block."""
+    for batch in batches:
+        first, prints = batch.column("anchor").to_numpy(), batch.column("fingerprint").to_numpy()
+        home = batch.column("home").to_numpy(zero_copy_only=False)
+        for block in range(len(BLOCKS)):
+            others = np.flatnonzero(first % len(BLOCKS) != block)
+            row, second, _ = _block_anchors(prints[others], block)
+            row = others[row]
+            both = first[row] + (second + 1 << CODE_BITS + 2)
+            yield pa.RecordBatch.from_arrays([pa.array(both), pa.array(prints[row]), pa.array(home[row])], names=["anchor", "fingerprint", "home"])
 
 
 def _links_at(home: np.ndarray, other: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,12 +160,18 @@ def _links_at(home: np.ndarray, other: np.ndarray, most: int) -> tuple[np.ndarra
 def link_fingerprints(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most `most` (up to 5) bits apart.
 
-    An anchor with many fingerprints is cut into a grid of cells of bounded size,
-    so that no task holds a whole crowded anchor.
+    A crowded anchor is divided by the anchors of the other blocks. What is still
+    large then is cut into a grid of cells of bounded size, so that no task holds
+    a whole crowd.
     """
     if most // len(BLOCKS) > 1:
         raise ValueError("three blocks and this code find fingerprints up to five bits apart")
-    copies = stored(prints.select("fingerprint").distinct().mapInArrow(_to_anchors, "anchor long, fingerprint long, home boolean"), "anchors")
+    kinds = "anchor long, fingerprint long, home boolean"
+    copies = stored(prints.select("fingerprint").distinct().mapInArrow(_to_anchors, kinds), "anchors")
+    crowds = [row.anchor for row in copies.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor").collect()]
+    if crowds:  # at most the 4,096 codewords of each block
+        crowded = F.col("anchor").isin(crowds)
+        copies = stored(copies.filter(~crowded).union(copies.filter(crowded).mapInArrow(_to_second_anchors, kinds)), "anchors")
     crowded = copies.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > CELL)
     crowded = crowded.select("anchor", F.ceil(F.col("n") / CELL).cast("int").alias("cuts"))
     copies = copies.join(crowded, "anchor", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))

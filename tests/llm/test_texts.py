@@ -113,8 +113,10 @@ def test_every_group_keeps_one_document_whatever_its_keys(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (1, c), (2, d), (2, e)])
 
 
-def test_crowded_anchors_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [20, 1000])
+def test_crowded_anchors_lose_no_link(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CELL", 40)
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = random.Random(5)
     centre = rng.getrandbits(63)
     values = {centre ^ sum(1 << b for b in rng.sample(range(63), rng.randrange(6))) for _ in range(300)}
