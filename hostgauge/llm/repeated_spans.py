@@ -222,7 +222,7 @@ def remove_repeated_spans(documents: DataFrame, key: str = "doc_id", window: int
     windows = texts.join(branches, TEXT).mapInArrow(_branch_windows(window), f"_path long, _at int, {owner}")
     windows = _repeats(windows.withColumn("_size", F.lit(1)))
     repeats = [x.filter("_order > _from").select(*TEXT, "_at", *SOURCE) for x in (paths, windows)]
-    spans = stored(_spans(repeats[0].union(repeats[1])), "spans")
+    spans = _spans(repeats[0].union(repeats[1]))
 
     sources = spans.select(*SOURCE).distinct().groupBy(F.col("_from").alias("_order"), F.col("_from_mark").alias("_mark"))
     sources = sources.agg(F.collect_list(F.struct(F.col("_from_at").alias("_at"), "_size")).alias("_listed"))

@@ -73,6 +73,27 @@ def test_repeated_spans_keep_extra_columns_and_shared_ids(spark):
     assert kept == {1: 0, 2: 0, 3: 60}
 
 
+def test_repeated_spans_in_branching_texts_with_shared_and_missing_ids(spark):
+    rng = random.Random(8)
+    passage, a, b, c, d = (words_of(rng, n) for n in (55, 30, 30, 30, 90))
+    rows = [(1, f"{a} {passage} {b}"), (None, f"{c} {passage} {b} x"), (None, f"{c} {passage} {b}"), (3, f"{c} {passage}"), (3, f"{c} {passage} y")]
+    rows += [(2, f"{d} {passage} {passage}"), (4, d), (None, d)]
+    frame = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, _at int")
+    found = {r["_at"]: r.n_removed for r in repeated_spans.remove_repeated_spans(frame).collect()}
+    ids, split = [float("inf") if i is None else i for i, _ in rows], [t.split() for _, t in rows]
+    for i, words in enumerate(split):
+        earlier = {tuple(w[j : j + 50]) for k, w in enumerate(split) if ids[k] < ids[i] for j in range(len(w) - 49)}
+        assert found[i] == len({j + k for j in range(len(words) - 49) if tuple(words[j : j + 50]) in earlier for k in range(50)})
+
+
+def test_spans_with_other_words_than_their_source_stay():
+    words = [str(i) for i in range(60)]
+    right = repeated_spans._digest([w.encode() for w in words[2:53]])
+    lists = [[{"_at": 2, "_size": 2, "_digest": right}, {"_at": 5, "_size": 2, "_digest": right}], None]
+    texts = pa.array([" ".join(words), None])
+    assert repeated_spans._verified(texts, pa.array(lists), find_words(texts), 50).tolist() == [2, 3]
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
