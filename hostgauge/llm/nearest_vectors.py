@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A pseudo-rotation (random signs, then a fast Hadamard transform, three times)
-turns each unit vector; its bucket is the signed axis it points to most. Each
-of several rotations gives a table. A query looks into the buckets of the axes
-it leans to most in each table, and the vectors found there are ranked by their
-exact distance. A query that finds too few this way then looks into all buckets.
+turns each unit vector towards one signed axis. Two rotations together name its
+bucket, and each of several such pairs gives a table. A query looks into the
+buckets that it misses by least in each table, and the vectors found there are
+ranked by their exact distance. A query that finds too few this way then looks
+into all buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,25 +20,31 @@ from pyspark.sql import functions as F
 from hostgauge.llm.tables import stored
 from hostgauge.llm.vector_tiles import top_lists, usable
 
-TABLES = 16
-PROBES = 6
-PAIRS_AT_ONCE = 1 << 18
+TABLES = 32
+PROBES = 160
+PROBED_AXES = 16  # a query's buckets are sought among so many axes of each rotation
+SLOTS = 1 << 16  # buckets share slots where there are more; that only adds candidates
+ROTATED_AT_ONCE = 1 << 10
+PAIRS_AT_ONCE = 1 << 20
+DISTANCES_AT_ONCE = 1 << 15
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Three rounds of random signs and a Hadamard transform, over a power of two of axes."""
     size = 1 << max(vectors.shape[1] - 1, 0).bit_length()
-    out = np.zeros((len(vectors), size))
-    out[:, : vectors.shape[1]] = vectors
+    out = np.zeros((size, len(vectors)))  # an axis per row: each step then adds whole rows
+    out[: vectors.shape[1]] = vectors.T
     rng = np.random.default_rng(seed)
     for _ in range(3):
-        out *= rng.choice([-1.0, 1.0], size)
+        out *= rng.choice([-1.0, 1.0], (size, 1))
         step = 1
         while step < size:
-            pairs = out.reshape(len(out), -1, 2, step)
-            out = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2).reshape(len(out), size)
+            pairs = out.reshape(-1, 2, step, len(vectors))
+            total = pairs[:, 0] + pairs[:, 1]
+            np.subtract(pairs[:, 0], pairs[:, 1], out=pairs[:, 1])
+            pairs[:, 0] = total
             step *= 2
-    return out
+    return np.ascontiguousarray(out.T)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,35 +53,61 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def probed_pairs(queries: np.ndarray, vectors: np.ndarray, tables: int, probes: int | None):
+def own_slots(held: np.ndarray, table: int) -> np.ndarray:
+    """The slot of each unit vector's bucket: the signed axes it leans to most in two rotations."""
+    bucket = np.zeros(len(held), np.int64)
+    for seed in (2 * table, 2 * table + 1):
+        turned = rotate(held, seed)
+        axis = np.abs(turned).argmax(axis=1)
+        bucket = bucket * 2 * turned.shape[1] + axis * 2 + (turned[np.arange(len(turned)), axis] < 0)
+    return bucket % SLOTS
+
+
+def hashed(vectors: np.ndarray, tables: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The vectors and, for each table, their rows in the order of slots with the bounds of each slot."""
+    held = unit(vectors)
+    lookups = []
+    for table in range(tables):
+        slot = np.concatenate([own_slots(held[at : at + ROTATED_AT_ONCE], table) for at in range(0, len(held), ROTATED_AT_ONCE)])
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(slot, minlength=SLOTS))))
+        lookups.append((np.argsort(slot, kind="stable"), bounds))
+    return vectors, lookups
+
+
+def probed_slots(asked: np.ndarray, table: int, probes: int) -> np.ndarray:
+    """The slots of each unit vector's closest buckets, by how far it leans less to their axes than to its own."""
+    miss, bucket = np.zeros((len(asked), 1)), np.zeros((len(asked), 1), np.int64)
+    for seed in (2 * table, 2 * table + 1):
+        turned = rotate(asked, seed)
+        leaning = np.stack((turned, -turned), axis=2).reshape(len(asked), -1)
+        axes = np.argsort(-leaning, axis=1)[:, :PROBED_AXES]
+        best = np.take_along_axis(leaning, axes, axis=1)
+        miss = (miss[:, :, None] + np.square(best[:, :1] - best)[:, None]).reshape(len(asked), -1)
+        bucket = (bucket[:, :, None] * leaning.shape[1] + axes[:, None]).reshape(len(asked), -1)
+    if miss.shape[1] > probes:
+        bucket = np.take_along_axis(bucket, np.argpartition(miss, probes - 1, axis=1)[:, :probes], axis=1)
+    return bucket % SLOTS
+
+
+def probed_pairs(queries: np.ndarray, index: tuple, probes: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, vector) that share a probed bucket, each once, a bounded number at a time.
 
     With `probes` None every bucket is probed.
     """
-    asked, held = unit(queries), unit(vectors)
-    lookups = []
-    for table in range(tables):
-        turned = rotate(held, table)
-        axis = np.abs(turned).argmax(axis=1)
-        bucket = axis * 2 + (turned[np.arange(len(turned)), axis] < 0)
-        members = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[members], np.arange(turned.shape[1] * 2 + 1))
-        leaning = rotate(asked, table)
-        leaning = np.stack((leaning, -leaning), axis=2).reshape(len(asked), -1)
-        lookups.append((members, bounds, np.argsort(-leaning, axis=1, kind="stable")[:, :probes]))
-    at = 0
+    vectors, lookups = index
     some = max(1, PAIRS_AT_ONCE // len(vectors))
-    while at < len(queries):
-        pairs = []
-        for members, bounds, probed in lookups:
-            probed = probed[at : at + some]
-            low, count = bounds[probed].ravel(), (bounds[probed + 1] - bounds[probed]).ravel()
-            query = np.repeat(np.repeat(np.arange(len(probed)), probed.shape[1]), count)
-            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-            pairs.append(query * len(vectors) + members[place])
-        query, vector = np.divmod(np.unique(np.concatenate(pairs)), len(vectors))
+    for at in range(0, len(queries), some):
+        asked = unit(queries[at : at + some])
+        met = np.full(len(asked) * len(vectors), probes is None)
+        for table, (members, bounds) in enumerate(lookups if probes else ()):
+            probed = probed_slots(asked, table, probes)
+            low, count = bounds[probed], bounds[probed + 1] - bounds[probed]
+            query, probe = np.nonzero(count)
+            low, count = low[query, probe], count[query, probe]
+            place = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            met[np.repeat(query * len(vectors), count) + members[place]] = True
+        query, vector = np.divmod(np.flatnonzero(met), len(vectors))
         yield query + at, vector
-        at += some
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
@@ -84,21 +118,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
     Every query gets k rows, or all other vectors if there are fewer.
     """
 
-    def search(query_ids, queries, ids, data, k, tables=tables, probes=probes):
-        for query, vector in probed_pairs(queries, data, tables, probes):
+    def search(query_ids, queries, ids, index, k, probes=probes):
+        data, _ = index
+        for query, vector in probed_pairs(queries, index, probes):
             other = query_ids[query] != ids[vector]
             query, vector = query[other], vector[other]
             distance = np.empty(len(query))
-            for at in range(0, len(query), PAIRS_AT_ONCE // 8):
-                part = slice(at, at + PAIRS_AT_ONCE // 8)
+            for at in range(0, len(query), DISTANCES_AT_ONCE):
+                part = slice(at, at + DISTANCES_AT_ONCE)
                 gap = queries[query[part]] - data[vector[part]]
                 distance[part] = np.sqrt(np.square(gap).sum(axis=1))
             yield query, vector, -distance
 
     some = vectors.filter(usable("embedding") & F.exists("embedding", lambda x: x != 0))
-    found = stored(top_lists(some, is_query, k, search, "double", nearest=True), "neighbours")
+    lists = partial(top_lists, some, is_query, k, score_type="double", nearest=True)
+    found = stored(lists(search, prepare=partial(hashed, tables=tables)), "neighbours")
     full = found.filter(F.col("rank") == k).select("query_id")
-    rest = top_lists(some, is_query, k, partial(search, tables=1, probes=None), "double", nearest=True, answered=full)
+    rest = lists(partial(search, probes=None), prepare=partial(hashed, tables=0), answered=full)
     return found.join(full, "query_id", "left_semi").unionByName(rest)
 
 

@@ -9,6 +9,7 @@ query's top list, and the lists of all shards are merged in two rounds.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ LEAST_SHARDS = 64
 MERGE_BRANCHES = 32
 EXACT = float(1 << 53)
 
-# Given query ids and vectors, then a shard's ids and vectors: row numbers of
-# queries and vectors, with the score of each pair that may count.
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+# Given query ids and vectors, then a shard's ids and prepared vectors: row numbers
+# of queries and vectors, with the score of each pair that may count.
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, Any, int], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def usable(vector: str) -> Column:
@@ -66,10 +67,12 @@ def top_lists(
     key: str = "vec_id",
     vector: str = "embedding",
     answered: DataFrame | None = None,
+    prepare: Callable[[np.ndarray], Any] = np.asarray,
 ) -> DataFrame:
     """The k best vectors for each query: query_id, rank (from 1), `key`, score.
 
-    `search` scores a query tile against one shard, larger meaning better;
+    `search` scores a query tile against one shard, larger meaning better, and
+    gets the shard's vectors as `prepare` returns them, once for all tiles;
     `nearest` turns the sign of its scores for distances. Only vectors of equal
     length are compared. Null ids take no part; ids that repeat count once.
     Queries whose query_id is in `answered` are left out.
@@ -99,6 +102,7 @@ def top_lists(
         if left.num_rows and right.num_rows:
             ids, data = as_matrix(left["id"], left["vector"])
             query_ids, queries = as_matrix(right["query_id"], right["query"])
+            data = prepare(data)
             for at in range(0, len(query_ids), QUERY_TILE):
                 some = query_ids[at : at + QUERY_TILE]
                 best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))

@@ -61,6 +61,22 @@ def test_neighbours_reach_the_recall(vectors):
     assert hits >= 0.9 * 600
 
 
+def test_few_pairs_are_ranked_and_each_once():
+    data = np.random.default_rng(6).normal(size=(3000, 64))
+    index = nearest_vectors.hashed(data, nearest_vectors.TABLES)
+    pairs = [(q, v) for qs, vs in nearest_vectors.probed_pairs(data[:50], index, nearest_vectors.PROBES) for q, v in zip(qs, vs, strict=True)]
+    assert len(pairs) == len(set(pairs)) < 0.33 * 50 * 3000
+    assert {(q, q) for q in range(50)} <= set(pairs), "a vector's own bucket is always probed"
+
+
+@pytest.mark.parametrize("dimensions", [1, 3, 64])
+def test_rotation_keeps_angles(dimensions):
+    data = np.random.default_rng(7).normal(size=(20, dimensions))
+    turned = nearest_vectors.rotate(data, 3)
+    size = turned.shape[1]
+    assert np.allclose(turned @ turned.T, data @ data.T * size**3)
+
+
 @pytest.mark.parametrize("size", [1, 8])
 def test_small_tables_are_ranked_whole(spark, size):
     data = np.random.default_rng(4).normal(size=(size, 64))
