@@ -24,6 +24,7 @@ TABLES = 32
 PROBES = 160
 PROBED_AXES = 16  # a query's buckets are sought among so many axes of each rotation
 SLOTS = 1 << 16  # buckets share slots where there are more; that only adds candidates
+LEAST_SHARDS = 16  # each query finds its buckets anew in every shard, so small tables get few
 ROTATED_AT_ONCE = 1 << 10
 PAIRS_AT_ONCE = 1 << 20
 DISTANCES_AT_ONCE = 1 << 15
@@ -80,9 +81,9 @@ def probed_slots(asked: np.ndarray, table: int, probes: int) -> np.ndarray:
     for seed in (2 * table, 2 * table + 1):
         turned = rotate(asked, seed)
         leaning = np.stack((turned, -turned), axis=2).reshape(len(asked), -1)
-        axes = np.argsort(-leaning, axis=1)[:, :PROBED_AXES]
-        best = np.take_along_axis(leaning, axes, axis=1)
-        miss = (miss[:, :, None] + np.square(best[:, :1] - best)[:, None]).reshape(len(asked), -1)
+        axes = np.argpartition(-leaning, min(PROBED_AXES, leaning.shape[1]) - 1, axis=1)[:, :PROBED_AXES]
+        less = leaning.max(axis=1, keepdims=True) - np.take_along_axis(leaning, axes, axis=1)
+        miss = (miss[:, :, None] + np.square(less)[:, None]).reshape(len(asked), -1)
         bucket = (bucket[:, :, None] * leaning.shape[1] + axes[:, None]).reshape(len(asked), -1)
     if miss.shape[1] > probes:
         bucket = np.take_along_axis(bucket, np.argpartition(miss, probes - 1, axis=1)[:, :probes], axis=1)
@@ -131,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
             yield query, vector, -distance
 
     some = vectors.filter(usable("embedding") & F.exists("embedding", lambda x: x != 0))
-    lists = partial(top_lists, some, is_query, k, score_type="double", nearest=True)
+    lists = partial(top_lists, some, is_query, k, score_type="double", nearest=True, least_shards=LEAST_SHARDS)
     found = stored(lists(search, prepare=partial(hashed, tables=tables)), "neighbours")
     full = found.filter(F.col("rank") == k).select("query_id")
     rest = lists(partial(search, probes=None), prepare=partial(hashed, tables=0), answered=full)

@@ -68,6 +68,7 @@ def top_lists(
     vector: str = "embedding",
     answered: DataFrame | None = None,
     prepare: Callable[[np.ndarray], Any] = np.asarray,
+    least_shards: int = LEAST_SHARDS,
 ) -> DataFrame:
     """The k best vectors for each query: query_id, rank (from 1), `key`, score.
 
@@ -85,7 +86,7 @@ def top_lists(
     shards, blocks = (-(-(x.agg(F.sum("length")).first()[0] or 0) // GROUP_NUMBERS) for x in (rows, asked))
     if not blocks:
         rows = rows.limit(0)
-    shards, blocks = max(LEAST_SHARDS, shards), max(1, blocks)
+    shards, blocks = max(least_shards, shards), max(1, blocks)
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
     every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks))
     stored = rows.select("id", "vector", "length", shard.alias("shard"), every_block.alias("block"))
