History by host: shuffle the samples once, by host and hour

Symptom: trailing_ratio_history_by_host wrote 419 MB and read 491 MB of shuffle data for a 50 MB table of 1.6 million samples.
Evidence: Hosts report seldom, so nearly every one-second bucket held one row; copies and bucket sums made 6.2 million wide rows of it, moved by 7 exchanges after two scans.
Fix: Points are dealt once by host and hour, each hour with the ten minutes before it, and summed there in buckets as long as the window; the history without keys keeps its short buckets.
Effect: at 1 GB of input CPU 1024 -> 376 s, shuffle 4.89 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.71 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 671 -> 210 MB; at 6 GB of input CPU 5482 -> 1190 s, shuffle 30.14 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.10 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 872 -> 1040 MB; with hot keys, at 1 GB of input CPU 1039 -> 326 s, shuffle 4.50 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.71 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 319 MB.

@@ -22,6 +22,13 @@ extreme ratio outside a window leaves its mean exact.
 Every frame used is a running frame (unbounded preceding), which Spark
 evaluates incrementally. Partition sizes are bounded by the rows of one key in
 one bucket, and the per-bucket table of a key by its time span, not its rows.
+
+With keys such as hosts, most buckets would hold a single row, and the copies
+and the per-bucket table would be several times the points. There the points
+are dealt once by key and slice of time, each slice with the length before it.
+Buckets are then as long as the window, which leaves none in between, and no
+later step moves rows. What gathers in one task is bounded by a slice of a
+key's time.
 """
 
 from __future__ import annotations
@@ -32,9 +39,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostgauge.operators.slices import slice_start, slices_reached
 from hostgauge.operators.trailing import DEFAULT_LENGTH
 
 DEFAULT_SUB_BUCKETS = 600
+SLICE_LENGTHS = 6
 _SUMS = ("n", "s", "c")
 
 
@@ -99,14 +108,62 @@ def trailing_history(
     points: DataFrame,
     keys: Sequence[str] = (),
     length: dt.timedelta = DEFAULT_LENGTH,
-    sub_buckets: int = DEFAULT_SUB_BUCKETS,
+    sub_buckets: int | None = None,
 ) -> DataFrame:
     """For every key and distinct time ``t``: the summary of that key's points
     in ``(t - length, t]`` (first time, ``t``, count, mean of non-NULL ratios).
 
-    ``length`` in microseconds must be a multiple of ``sub_buckets``.
+    ``length`` in microseconds must be a multiple of ``sub_buckets``, which is
+    1 with keys and ``DEFAULT_SUB_BUCKETS`` without unless given.
+    """
+    if not keys:
+        return history_from_sums(per_time(points, keys).where("t IS NOT NULL"), keys, length, sub_buckets or DEFAULT_SUB_BUCKETS)
+    by = (*keys, "_slice")
+    width = SLICE_LENGTHS * _micros(length)
+    slices = slices_reached(F.unix_micros("t"), width, _micros(length)).alias("_slice")
+    # Points are small in the shuffle but not in memory, so their partitions are not to be merged by size: hence the number.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = points.select(*keys, "t", "ratio", slices).repartition(tasks, *by)
+    history = history_from_sums(per_time(dealt, by), by, length, sub_buckets or 1)
+    return history.where(F.col("_slice") == slice_start(F.unix_micros("window_end_ts"), width)).drop("_slice")
+
+
+def _history_by_lengths(sums: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """:func:`history_from_sums` with buckets as long as the window.
+
+    A window is then what its own bucket has up to its end, and what the copy of
+    the bucket before has after its start.
     """
-    return history_from_sums(per_time(points, keys).where("t IS NOT NULL"), keys, length, sub_buckets)
+    at = F.unix_micros("t")
+    places = F.inline(
+        F.array(
+            F.struct(at.alias("v"), F.lit(True).alias("own")),
+            F.struct((at + span).alias("v"), F.lit(False).alias("own")),
+        )
+    )
+    rows = sums.select(*keys, "t", *_SUMS, places).withColumn("b", slice_start(F.col("v"), span))
+    part = Window.partitionBy(*keys, "b")
+    running = (Window.unboundedPreceding, Window.currentRow)
+    # Going back, a time comes before the copy at its place, which lies one full length before it, outside its window.
+    desc = part.orderBy(F.desc("v"), F.desc("own")).rowsBetween(*running)
+    asc = part.orderBy("t").rowsBetween(*running)
+    copied = {x: F.coalesce(F.sum(F.when(~F.col("own"), F.col(x))).over(desc), F.lit(0)).alias(f"copied_{x}") for x in _SUMS}
+    first = F.min(F.when(~F.col("own"), F.col("t"))).over(desc).alias("copied_first")
+    # The copies are done with before the rows are sorted again.
+    own = rows.select(*keys, "b", "own", "t", *_SUMS, first, *copied.values()).where("own")
+    totals = [(F.sum(x).over(asc) + F.col(f"copied_{x}")).alias(f"total_{x}") for x in _SUMS]
+    summed = own.select(*keys, F.coalesce("copied_first", F.min("t").over(asc)).alias("window_start_ts"), "t", *totals)
+    return _summaries(summed, keys)
+
+
+def _summaries(summed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summed.select(
+        *keys,
+        "window_start_ts",
+        F.col("t").alias("window_end_ts"),
+        F.col("total_n").alias("points_count"),
+        F.when(F.col("total_c") > 0, F.col("total_s") / F.col("total_c")).alias("avg_ratio_in_out"),
+    )
 
 
 def history_from_sums(
@@ -120,6 +177,8 @@ def history_from_sums(
     span = _micros(length)
     if span <= 0 or span % sub_buckets:
         raise ValueError("length in microseconds must be a positive multiple of sub_buckets")
+    if sub_buckets == 1:
+        return _history_by_lengths(sums, keys, span)
     width = span // sub_buckets
     k = sub_buckets
     times = sums.withColumn("b", _floor_div(F.unix_micros("t"), width))
@@ -165,10 +224,4 @@ def history_from_sums(
         *keys, "kind", "t", first.alias("window_start_ts"),
         *[totals[x].alias(f"total_{x}") for x in _SUMS],
     )
-    return summed.where(F.col("kind") == 1).select(
-        *keys,
-        "window_start_ts",
-        F.col("t").alias("window_end_ts"),
-        F.col("total_n").alias("points_count"),
-        F.when(F.col("total_c") > 0, F.col("total_s") / F.col("total_c")).alias("avg_ratio_in_out"),
-    )
+    return _summaries(summed.where(F.col("kind") == 1), keys)

@@ -29,3 +29,9 @@ def test_history_has_no_single_partition_step(spark, data_root):
         plan = plan_text(trailing_history(sample_points(raw, keys), keys))
         assert "SinglePartition" not in plan
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_history_by_host_shuffles_the_samples_once(spark, data_root):
+    raw = read_raw_metrics(spark, f"{data_root}/sf0.01/raw_metrics.parquet")
+    plan = plan_text(trailing_history(sample_points(raw, ["host"]), ["host"]))
+    assert plan.count("Exchange ") == plan.count("FileScan parquet") == 1

@@ -1,6 +1,7 @@
 """The trailing summary on the stored golden run and on hand-made edge cases."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -148,3 +149,21 @@ def test_backfill_anchor_reports_observed_end(spark):
     (row,) = trailing_summary(points, anchor=anchor).collect()
     assert row.window_end_ts == dt.datetime(2025, 11, 20, 0, 4, 48, 796630)
     assert row.points_count == 11
+
+
+def test_history_by_host_across_hours_with_odd_rows(spark):
+    rng = random.Random(5)
+    start = dt.datetime(1969, 12, 31, 22)
+    # On the minute, so that times repeat and lie exactly ten minutes apart; the hour's borders fall in many windows.
+    rows = [(rng.choice(["a", "b", None]), start + dt.timedelta(minutes=rng.randrange(240)), rng.choice([None, 1.0, 2.5, 1e15])) for _ in range(500)]
+    points = spark.createDataFrame([*rows, *rows[:40], ("a", None, 3.0), ("c", None, 3.0)], "host string, t timestamp, ratio double")
+    want = {}
+    for host, end, _ in rows:
+        window = [(t, x) for h, t, x in rows + rows[:40] if h == host and end - dt.timedelta(minutes=10) < t <= end]
+        ratios = [x for _, x in window if x is not None]
+        want[host, end] = (min(t for t, _ in window), len(window), pytest.approx(sum(ratios) / len(ratios)) if ratios else None)
+    for sub_buckets in (None, 1, 10):
+        found = trailing_history(points, ["host"], sub_buckets=sub_buckets).collect()
+        assert len(found) == len(want)
+        assert {(r.host, r.window_end_ts): (r.window_start_ts, r.points_count, r.avg_ratio_in_out) for r in found} == want
+    assert trailing_history(points.limit(0), ["host"]).collect() == []
