Unlanded readings: shuffle readings and samples once, by host and minute

Symptom: unlanded_readings wrote and read 232 MB of shuffle data for 1.6 million samples and 450,000 readings (75 MB of tables).
Evidence: Each second of a host became three rows, which were grouped, shuffled again to be merged, and once more for a null-safe join; 5 exchanges in all.
Fix: Both tables are dealt once by host and minute, and a running maximum finds the newest sample before a second after each reading; no join, and only samples near a minute's end are copied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 192 s, shuffle 2.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 705 -> 327 MB; at 6 GB of input CPU 2293 -> 638 s, shuffle 13.86 -> 2.07 GB, spill 3.24 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1242 -> 671 MB; with hot keys, at 1 GB of input CPU 412 -> 246 s, shuffle 2.29 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 327 MB.

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostgauge.functions import parse_sample_time
+from hostgauge.operators.slices import slice_start, slices_reached
+
+SECOND = 1_000_000
+SLICE = 60 * SECOND
 
 
 def unlanded_readings(counters: DataFrame, samples: DataFrame) -> DataFrame:
     """Each host and reading time without a stored sample less than a second away.
 
     ``readings`` is the number of readings with that host and time. Stored times
-    may have lost their fraction, hence the second. Samples shrink to the first
-    and last of each host and second, and a reading needs to see only those of its
-    own second and the two beside it; so even a busy host spreads over all tasks.
-    NULL is one host, and readings without a time are left out.
+    may have lost their fraction, hence the second. A reading takes its place a
+    second after its time: it has landed if the newest sample before that place is
+    less than two seconds back. Both tables are shuffled once, by host and minute,
+    so even a busy host spreads over all tasks; samples near the end of a minute are
+    in the next one too. NULL is one host, and readings without a time are left out.
     """
-    second = F.unix_seconds("t")
-    timed = samples.select("host", parse_sample_time("timestamp").alias("t")).where("t IS NOT NULL")
-    seconds = timed.groupBy("host", second.alias("second")).agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    none = F.lit(None).cast("timestamp")
-    seen = F.inline(
-        F.array(
-            F.struct(F.col("second").alias("at"), F.lit(True).alias("same"), none.alias("before"), none.alias("after")),
-            F.struct((F.col("second") + 1).alias("at"), F.lit(False).alias("same"), F.col("last").alias("before"), none.alias("after")),
-            F.struct((F.col("second") - 1).alias("at"), F.lit(False).alias("same"), none.alias("before"), F.col("first").alias("after")),
-        )
+    at = F.unix_micros("t")
+    stored = samples.select("host", parse_sample_time("timestamp").alias("t")).select(
+        "host", at.alias("at"), F.lit(False).alias("is_reading"), slices_reached(at, SLICE, 2 * SECOND).alias("slice")
+    )
+    place = F.unix_micros("ts") + SECOND
+    readings = counters.where("ts IS NOT NULL").select(
+        "host", place.alias("at"), F.lit(True).alias("is_reading"), slice_start(place, SLICE).alias("slice")
     )
-    near = seconds.select(F.col("host").alias("stored_host"), seen)
-    near = near.groupBy("stored_host", "at").agg(F.max("same").alias("same"), F.max("before").alias("before"), F.min("after").alias("after"))
-    readings = counters.where("ts IS NOT NULL").groupBy("host", "ts").agg(F.count(F.lit(1)).alias("readings"))
-    micros = F.unix_micros("ts")
-    landed = F.col("same") | (micros - F.unix_micros("before") < 1_000_000) | (F.unix_micros("after") - micros < 1_000_000)
-    joined = readings.join(near, F.col("host").eqNullSafe(F.col("stored_host")) & (F.unix_seconds("ts") == F.col("at")), "left")
-    return joined.where(~F.coalesce(landed, F.lit(False))).select("host", "ts", "readings")
+    before = Window.partitionBy("host", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.max(F.when(~F.col("is_reading"), F.col("at"))).over(before)
+    landed = F.coalesce(F.col("at") - newest < 2 * SECOND, F.lit(False))
+    missing = stored.unionByName(readings).withColumn("landed", landed).where("is_reading AND NOT landed")
+    counted = missing.groupBy("host", "slice", "at").agg(F.count(F.lit(1)).alias("readings"))
+    return counted.select("host", F.timestamp_micros(F.col("at") - SECOND).alias("ts"), "readings")

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from hostgauge.operators.codecs import decode_log, render_log
+from hostgauge.operators.reconcile import unlanded_readings
 from hostgauge.operators.samples import producer_samples
 from hostgauge.operators.usage import hourly_usage
 from hostgauge.operators.versions import as_of
@@ -130,6 +131,23 @@ def test_logs_give_the_samples_back_across_file_splits(spark, data_root, scratch
     assert found == Counter(map(tuple, want.collect()))
 
 
+def test_readings_without_a_sample_within_a_second(spark):
+    rng = random.Random(4)
+    second = dt.timedelta(seconds=1)
+    # Made-up times in quarter seconds around a full minute, so that many pairs are exactly a second apart or in two minutes.
+    moment = lambda: START + dt.timedelta(seconds=rng.randrange(220, 260) / 4)
+    stored = [(rng.choice(["a", None, "b"]), moment()) for _ in range(12)]
+    read = [(rng.choice(["a", None, "b", "c"]), moment()) for _ in range(150)]
+    counters = spark.createDataFrame([*read, ("a", None)], "host string, ts timestamp")
+    rows = samples(spark, [(h, t, 1) for h, t in stored + stored[:3]])
+    untimed = samples(spark, [("c", START, 1)]).withColumn("timestamp", F.lit("oops"))
+    want = Counter((h, t) for h, t in read if not any(h == host and abs(t - at) < second for host, at in stored))
+    found = unlanded_readings(counters, rows.unionByName(untimed))
+    assert {(r.host, r.ts): r.readings for r in found.collect()} == want and found.count() == len(want) < len(set(read))
+    assert unlanded_readings(counters, rows.limit(0)).agg(F.sum("readings")).first()[0] == len(read)
+    assert unlanded_readings(counters.limit(0), rows).collect() == []
+
+
 def test_nothing_is_appended_without_a_time(spark):
     target = f"{fresh_database(spark)}.summaries"
     create_table(spark, target, SUMMARY)

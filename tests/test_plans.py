@@ -2,9 +2,10 @@
 or exchange gathers the whole table in one partition."""
 
 from hostgauge.operators.history import trailing_history
+from hostgauge.operators.reconcile import unlanded_readings
 from hostgauge.operators.trailing import sample_points
 from hostgauge.plans.jobs import net_ratio_summary
-from hostgauge.sources.tables import read_raw_metrics
+from hostgauge.sources.tables import read_host_counters, read_raw_metrics
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython")
 
@@ -35,3 +36,9 @@ def test_history_by_host_shuffles_the_samples_once(spark, data_root):
     raw = read_raw_metrics(spark, f"{data_root}/sf0.01/raw_metrics.parquet")
     plan = plan_text(trailing_history(sample_points(raw, ["host"]), ["host"]))
     assert plan.count("Exchange ") == plan.count("FileScan parquet") == 1
+
+
+def test_unlanded_readings_shuffle_both_tables_once(spark, data_root):
+    counters = read_host_counters(spark, f"{data_root}/sf0.01/host_counters.parquet")
+    plan = plan_text(unlanded_readings(counters, read_raw_metrics(spark, f"{data_root}/sf0.01/raw_metrics.parquet")))
+    assert plan.count("Exchange ") == 1 and plan.count("FileScan parquet") == 2
